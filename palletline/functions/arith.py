@@ -15,10 +15,10 @@ def as_double(col: Column | str) -> Column:
 
 
 def safe_div(num: Column | str, den: Column | str) -> Column:
-    """``num / den`` as a double; 0 when ``den`` is 0 or NULL, NULL when ``num`` is NULL."""
+    """``num / den`` as a double: 0 when ``den`` is 0 or NULL, else the
+    quotient (NULL when ``num`` is NULL)."""
     n, d = as_double(num), as_double(den)
-    return F.when(n.isNull(), F.lit(None).cast("double")).when(
-        d.isNull() | (d == 0), F.lit(0.0)).otherwise(n / d)
+    return F.when(d.isNull() | (d == 0), F.lit(0.0)).otherwise(n / d)
 
 
 def ratio_or_zero(num: Column | str, den: Column | str) -> Column:

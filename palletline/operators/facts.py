@@ -27,16 +27,18 @@ from palletline.schemas import FACT_VALUES, column_names, DEMAND_STAGE_DDL
 DEMAND_STAGE_COLUMNS = column_names(DEMAND_STAGE_DDL)
 
 
+SKU_PREFIX = "_s_"
+RETAILER_PREFIX = "_r_"
+
+
 def _sku_side(dim_sku: DataFrame, attrs: Sequence[str]) -> DataFrame:
     return dim_sku.select(F.col("sku").alias("_k_sku"), F.col("pack_type").alias("_k_pack"),
-                          "sku_key", *[F.col(a).alias(f"sku_{a}" if a in ("sku", "pack_type") else a)
-                                       for a in attrs])
+                          "sku_key", *[F.col(a).alias(SKU_PREFIX + a) for a in attrs])
 
 
 def _retailer_side(dim_retailer: DataFrame, attrs: Sequence[str]) -> DataFrame:
     return dim_retailer.select(F.col("retailer_id").alias("_k_ret"), "retailer_key",
-                               *[F.col(a).alias(f"retailer_{a}" if a == "retailer_id" else a)
-                                 for a in attrs])
+                               *[F.col(a).alias(RETAILER_PREFIX + a) for a in attrs])
 
 
 def resolve_demand(demand: DataFrame, dim_sku: DataFrame, dim_retailer: DataFrame,
@@ -44,9 +46,9 @@ def resolve_demand(demand: DataFrame, dim_sku: DataFrame, dim_retailer: DataFram
     """Staged lines with ``sku_key`` and ``retailer_key`` (NULL when a side
     does not resolve) plus the requested dimension attributes.
 
-    Dimension ``sku``/``pack_type`` come out as ``sku_sku``/``sku_pack_type``
-    and dimension ``retailer_id`` as ``retailer_retailer_id`` so they never
-    clash with the staged spellings.
+    Dimension attributes come out prefixed (``_s_category``,
+    ``_r_us_region``) so they never clash with the staged columns of the
+    same name.
     """
     keyed = demand.select(
         "*", norm_key("sku").alias("_k_sku"), norm_pack_type("pack_type").alias("_k_pack"),

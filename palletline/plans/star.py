@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from palletline.operators.dimensions import build_dim_retailer, build_dim_sku
 from palletline.operators.facts import (
+    RETAILER_PREFIX,
+    SKU_PREFIX,
     fact_columns,
     is_fact,
     rejected_lines,
@@ -58,15 +60,13 @@ class Star:
               ) -> DataFrame:
         """Loaded facts (date, keys, the nine values) plus requested attributes.
 
-        Attributes ``sku`` and ``pack_type`` of the product dimension and
-        ``retailer_id`` of the retailer dimension keep their plain names.
+        Attributes keep their dimension names; the staged spellings of
+        ``sku``, ``pack_type``, ``us_region`` and ``channel`` are not carried.
         """
         rows = self.resolved(sku_attrs, retailer_attrs).where(is_fact())
-        renamed = {"sku_sku": "sku", "sku_pack_type": "pack_type",
-                   "retailer_retailer_id": "retailer_id"}
-        extra = [f"sku_{a}" if a in ("sku", "pack_type") else a for a in sku_attrs]
-        extra += [f"retailer_{a}" if a == "retailer_id" else a for a in retailer_attrs]
-        return rows.select(*fact_columns(), *[F.col(c).alias(renamed.get(c, c)) for c in extra])
+        extra = [F.col(SKU_PREFIX + a).alias(a) for a in sku_attrs]
+        extra += [F.col(RETAILER_PREFIX + a).alias(a) for a in retailer_attrs]
+        return rows.select(*fact_columns(), *extra)
 
     def fact_table(self, load_ts: dt.datetime = DEFAULT_FACT_LOAD_TS,
                    key_offset: Column | int = 0) -> DataFrame:
