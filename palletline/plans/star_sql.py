@@ -11,7 +11,7 @@ own ``SELECT``.
 WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 
-def _key(col: str) -> str:
+def key_sql(col: str) -> str:
     return f"nullif(upper(trim({col}, {WS})), '')"
 
 
@@ -19,7 +19,7 @@ def _fold(col: str) -> str:
     return f"lower(regexp_replace({col}, '[\\s-]', '', 'g'))"
 
 
-def _pack(col: str) -> str:
+def pack_sql(col: str) -> str:
     return (f"CASE {_fold(col)} WHEN 'carton' THEN 'Carton' WHEN 'multipack' THEN 'Multipack' "
             f"WHEN 'single' THEN 'Single' END")
 
@@ -46,7 +46,7 @@ def _unpack(attrs: str) -> str:
 
 SKU_NORMALIZED_SQL = f"""
 sku_n AS (
-  SELECT {_key('sku')} AS sku, {_pack('pack_type')} AS pack_type, {SKU_ATTRS}, file_date
+  SELECT {key_sql('sku')} AS sku, {pack_sql('pack_type')} AS pack_type, {SKU_ATTRS}, file_date
   FROM sku_stage),
 sku_acc AS (
   SELECT file_date, sku, pack_type, any_value(attrs) AS attrs
@@ -57,7 +57,7 @@ sku_acc AS (
 
 RETAILER_NORMALIZED_SQL = f"""
 ret_n AS (
-  SELECT {_key('retailer_id')} AS retailer_id, customer_id, customer_name,
+  SELECT {key_sql('retailer_id')} AS retailer_id, customer_id, customer_name,
          {_label('us_region', ['Midwest', 'Northeast', 'South', 'West'])} AS us_region,
          {_label('channel', ['Retail', 'Discount', 'E-commerce', 'Wholesale', 'Convenience'])} AS channel,
          n_stores, contract_start_date, annual_revenue_potential,
@@ -94,8 +94,8 @@ dim_retailer AS (
   FROM ret_fold),
 resolved AS (
   SELECT d.*, s.sku_key, r.retailer_key
-  FROM (SELECT *, {_key('sku')} AS k_sku, {_pack('pack_type')} AS k_pack,
-               {_key('retailer_id')} AS k_ret FROM demand_stage) d
+  FROM (SELECT *, {key_sql('sku')} AS k_sku, {pack_sql('pack_type')} AS k_pack,
+               {key_sql('retailer_id')} AS k_ret FROM demand_stage) d
   LEFT JOIN dim_sku s ON s.sku = d.k_sku AND s.pack_type = d.k_pack
   LEFT JOIN dim_retailer r ON r.retailer_id = d.k_ret),
 facts AS (
