@@ -7,8 +7,6 @@ that ``' sn-0000001 '`` and ``'SN-0000001'`` resolve alike.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,21 +26,23 @@ def strip_ws(col: Column | str) -> Column:
 
 def norm_key(col: Column | str) -> Column:
     """Natural-key form: trimmed, upper-cased, NULL when nothing is left."""
-    cleaned = F.upper(strip_ws(col))
-    return F.when(cleaned != "", cleaned)
+    return F.nullif(F.upper(strip_ws(col)), F.lit(""))
 
 
 def _fold(col: Column | str) -> Column:
-    """Lower-case text with all spaces and hyphens removed, for loose matching."""
+    """Lower-case text with all white space and hyphens removed, for loose matching."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(c, r"[\s\-]", ""))
+    return F.lower(F.translate(c, WHITESPACE + "-", ""))
 
 
 def _canonical_case(folded: Column, values: list[str]) -> Column:
-    branches = [(F.lit(v.lower().replace(" ", "").replace("-", "")), v) for v in values]
-    first, *rest = branches
-    expr = F.when(folded == first[0], F.lit(first[1]))
-    return reduce(lambda acc, b: acc.when(folded == b[0], F.lit(b[1])), rest, expr)
+    """The canonical spelling whose folded form equals ``folded``, else NULL.
+
+    A literal map lookup evaluates ``folded`` once per row."""
+    pairs = []
+    for v in values:
+        pairs += [F.lit(v.lower().replace(" ", "").replace("-", "")), F.lit(v)]
+    return F.try_element_at(F.create_map(*pairs), folded)
 
 
 def norm_pack_type(col: Column | str) -> Column:
