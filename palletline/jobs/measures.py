@@ -239,16 +239,18 @@ def revenue_concentration_by_region(spark: SparkSession, root: str) -> DataFrame
     star = Star.read(spark, root)
     per_retailer = star.facts(retailer_attrs=["us_region"]).groupBy("us_region", "retailer_key").agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("total"), F.sum("revenue").alias("_raw"))
-    # Retailer-grain rows: one per retailer with facts, bounded by the dimension.
-    by_region = Window.partitionBy("us_region")
-    ranked = per_retailer.select(
-        "*", F.rank().over(by_region.orderBy(F.col("total").desc())).alias("_rank"),
-        F.count(F.lit(1)).over(by_region).alias("_n"))
-    k = F.greatest(F.lit(1), F.floor(F.col("_n") / 10)).cast("bigint")
-    out = ranked.groupBy("us_region").agg(
-        F.first("_n").cast("bigint").alias("n_retailers"),
-        F.first(k).alias("k"),
-        F.sum(F.when(F.col("_rank") <= k, F.col("total"))).cast("decimal(28,4)").alias("top_revenue"),
+    # Ranks within a region come from range-partitioned running counts, so a
+    # region holding most retailers is still ranked by many tasks.
+    ranked = rank_desc(per_retailer, "total", "_rank", by=["us_region"])
+    sizes = per_retailer.groupBy("us_region").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_retailers")).withColumn(
+        "k", F.greatest(F.lit(1), F.floor(F.col("n_retailers") / 10)).cast("bigint"))
+    joined = ranked.join(F.broadcast(sizes), ranked.us_region.eqNullSafe(sizes.us_region)).drop(
+        sizes.us_region)
+    out = joined.groupBy("us_region").agg(
+        F.first("n_retailers").alias("n_retailers"), F.first("k").alias("k"),
+        F.sum(F.when(F.col("_rank") <= F.col("k"), F.col("total"))).cast("decimal(28,4)")
+        .alias("top_revenue"),
         F.sum("_raw").cast("decimal(28,4)").alias("region_revenue"))
     return out.select("us_region", "n_retailers", "k", "top_revenue", "region_revenue",
                       (ratio_or_zero(F.col("top_revenue"), F.col("region_revenue")) * 100)

@@ -52,23 +52,41 @@ def sequence_number(df: DataFrame, order: list[Column], name: str, start: int |
             .drop(_PART, _OFFSET, "_rn"))
 
 
-def rank_desc(df: DataFrame, value: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1 + number of rows with a strictly greater ``value``.
-
-    Ties share a rank and the next rank skips, like SQL ``rank()`` over the
-    whole frame.  Values are first collapsed to (value, count), so a value
-    held by many rows is one row in the ordering step; ranks of the distinct
-    values come from range-partitioned running counts, then are joined back.
+def rank_desc(df: DataFrame, value: str, name: str, by: list[str] | tuple = (),
+              partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1 + number of rows (of the same ``by`` group) with a
+    strictly greater ``value``.
+
+    Ties share a rank and the next rank skips, like SQL ``rank()``.  Values
+    are first collapsed to (group, value, count), so a value held by many
+    rows is one row in the ordering step.  The collapsed rows are
+    range-partitioned by (group, value), so even a group holding most rows
+    is spread over many ranges; a group's offset in each range is the
+    running count of that group in earlier ranges (one small row per range
+    and group), and ranks are joined back to the rows.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    order = [F.col(value).desc_nulls_last()]
+    by = list(by)
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    order = [*[F.col(c).asc() for c in by], F.col(value).desc_nulls_last()]
     ranged = _ranged(counts, order, partitions)
-    offsets = _offsets(ranged, F.col("_n"))
-    within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (ranged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-             .join(F.broadcast(offsets), _PART)
-             .select(value, (F.col(_OFFSET) + F.col("_before") + 1).cast("int").alias(name)))
-    return df.join(ranks, df[value].eqNullSafe(ranks[value]), "left").drop(ranks[value])
+    per_range = ranged.groupBy(_PART, *by).agg(F.sum("_n").alias("_w"))
+    earlier = Window.partitionBy(*[F.col(c) for c in by]).orderBy(_PART).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_range.select(_PART, *by, F.coalesce(F.sum("_w").over(earlier), F.lit(0))
+                               .alias(_OFFSET))
+    within = (Window.partitionBy(_PART, *by).orderBy(F.col(value).desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    keyed = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    joined = keyed.join(offsets, [_PART, *by] if not by else
+                        [keyed[_PART] == offsets[_PART],
+                         *[keyed[c].eqNullSafe(offsets[c]) for c in by]])
+    ranks = joined.select(*[keyed[c].alias(c) for c in by], keyed[value].alias(value),
+                          (F.col(_OFFSET) + F.col("_before") + 1).cast("int").alias(name))
+    cond = [df[value].eqNullSafe(ranks[value]), *[df[c].eqNullSafe(ranks[c]) for c in by]]
+    out = df.join(ranks, cond, "left")
+    for c in [*by, value]:
+        out = out.drop(ranks[c])
+    return out
 
 
 def ascending_positions(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:

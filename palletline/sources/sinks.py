@@ -20,9 +20,19 @@ from pyspark.sql import functions as F
 SNAPSHOT_COLUMN = "snapshot"
 
 
+def rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rebalance rows by the output partition column before a partitioned
+    write: each partition value ends up in a few right-sized files (adaptive
+    execution splits a hot value and merges small ones) instead of one file
+    per task and value."""
+    return df.hint("rebalance", partition_col)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the written table."""
+    if partition_by:
+        df = rebalanced(df, partition_by[0])
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -33,12 +43,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite);
     all other partitions of the table stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    (rebalanced(df, partition_by[0]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     return df.sparkSession.read.parquet(path)
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    if partition_by:
+        df = rebalanced(df, partition_by[0])
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

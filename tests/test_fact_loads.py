@@ -70,3 +70,23 @@ def test_reload_replaces_whole_months_and_is_repeatable(spark):
     after_rows = after.toPandas()
     again = W.reload_fact_dates(spark, ROOT)
     assert_frames_match(again.toPandas(), after_rows)
+
+
+def test_reports_on_the_built_warehouse_equal_reports_on_staging(spark):
+    from palletline.operators import reports as R
+    from palletline.plans.star import Star
+    from palletline.plans.warehouse import WarehouseStar
+
+    W.nightly_warehouse_build(spark, ROOT)
+    built = WarehouseStar.from_warehouse(spark, W._warehouse(spark, ROOT, "nightly"))
+    staged = Star.read(spark, ROOT)
+    for report in (R.sales_summary_by_sku, R.regional_performance, R.top_skus):
+        assert_frames_match(report(built).toPandas(), report(staged).toPandas())
+
+
+def test_nightly_build_is_repeatable(spark):
+    first = {r["table_name"]: r["row_count"] for r in W.nightly_warehouse_build(spark, ROOT).collect()}
+    again = {r["table_name"]: r["row_count"] for r in W.nightly_warehouse_build(spark, ROOT).collect()}
+    assert first == again
+    staged = spark.read.parquet(f"{ROOT}/demand_stage.parquet").count()
+    assert first["fact_sku_demand_daily"] + first["rejected_demand_rows"] == staged

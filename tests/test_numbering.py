@@ -34,3 +34,15 @@ def test_ascending_positions_cover_every_row(spark):
     got = ascending_positions(df, "v", partitions=6).toPandas().sort_values("pos")
     assert got.pos.tolist() == list(range(300))
     assert got.v.tolist() == sorted(values)
+
+
+def test_rank_desc_within_groups_matches_brute_force(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice(["hot"] * 8 + ["a", "b", None]), rng.choice([None, 1, 2, 2, 3, 7]))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, g string, v int")
+    got = rank_desc(df, "v", "r", by=["g"], partitions=9).toPandas().set_index("id")["r"]
+    pdf = pd.DataFrame(rows, columns=["id", "g", "v"]).set_index("id")
+    pdf["g"] = pdf["g"].fillna("<null>")
+    expected = pdf.groupby("g")["v"].rank(method="min", ascending=False, na_option="bottom")
+    assert got.sort_index().tolist() == expected.astype(int).sort_index().tolist()
