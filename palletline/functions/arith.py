@@ -61,3 +61,9 @@ def trunc_int(col: Column | str) -> Column:
     c = as_double(col)
     return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(
         F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c)).cast("int"))
+
+
+def ntz(value) -> Column:
+    """A wall-clock timestamp literal (no zone), independent of the Python
+    process's and the session's time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palletline.functions.arith import count_where
+from palletline.functions.arith import count_where, ntz
 from palletline.functions.normalize import norm_key, norm_pack_type, strip_ws
 from palletline.schemas import (
     FACT_VALUES,
@@ -191,7 +191,7 @@ def quality_alerts(gate: DataFrame, alert_time: dt.datetime) -> DataFrame:
     flagged = gate.where(F.col("status").isin("fail", "warn"))
     severity = F.when(F.col("status") == "fail", "Critical").otherwise("Warning")
     return flagged.select(
-        F.lit(alert_time).cast("timestamp_ntz").alias("alert_time"),
+        ntz(alert_time).alias("alert_time"),
         severity.alias("severity"), "check_name", "value",
         F.format_string("[%s] Warehouse quality check %s", severity, F.col("check_name"))
         .alias("subject"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palletline.functions.arith import (
+    ntz,
     count_where,
     mean_double,
     ratio_or_zero,
@@ -249,7 +250,7 @@ def quality_counts() -> list:
 def quality_cards(star: Star, now: dt.datetime) -> DataFrame:
     last = star.dim_sku.agg(F.max("load_date").alias("last_load_time"))
     counts = star.facts().agg(*quality_counts())
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     return last.crossJoin(counts).select(
         "last_load_time",
         F.timestamp_diff("HOUR", F.col("last_load_time"), now_col).cast("bigint")

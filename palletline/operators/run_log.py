@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from palletline.functions.arith import count_where
+from palletline.functions.arith import count_where, ntz
 from palletline.schemas import RUN_LOG_DDL, struct_of
 
 STATUS_TEXT = {0: "Failed", 1: "Succeeded", 2: "Retry", 3: "Cancelled"}
@@ -52,7 +52,7 @@ def last_run_status(jobs: DataFrame, log: DataFrame, now: dt.datetime, prefix: s
         "execution_start_time", "execution_id", "execution_end_time", "run_status")).alias("_l"))
     chosen = jobs.where(F.col("job_name").startswith(prefix)).select("job_name")
     joined = chosen.join(latest, "job_name", "left")
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     return joined.select(
         "job_name",
         F.when(F.col("_l").isNull(), F.lit("Never Run"))
@@ -75,7 +75,7 @@ def open_runs(log: DataFrame, now: dt.datetime) -> DataFrame:
     return unfinished.select(
         "execution_id", "job_name", "step_id", "execution_start_time",
         F.timestamp_diff("SECOND", F.col("execution_start_time"),
-                         F.lit(now).cast("timestamp_ntz")).cast("bigint").alias("elapsed_seconds"))
+                         ntz(now)).cast("bigint").alias("elapsed_seconds"))
 
 
 def job_success_rate(jobs: DataFrame, log: DataFrame) -> DataFrame:
@@ -127,13 +127,13 @@ def job_notifications(jobs: DataFrame, log: DataFrame) -> DataFrame:
 def retention_split(log: DataFrame, now: dt.datetime, days: int = 30
                     ) -> tuple[DataFrame, DataFrame]:
     """(kept, purged) log rows: entries starting at or after ``now - days`` are kept."""
-    cutoff = F.lit(now).cast("timestamp_ntz") - F.make_interval(days=F.lit(days))
+    cutoff = ntz(now) - F.make_interval(days=F.lit(days))
     keep = F.col("execution_start_time") >= cutoff
     return log.where(keep), log.where(~keep | F.col("execution_start_time").isNull())
 
 
 def retention_counts(log: DataFrame, now: dt.datetime, days: int = 30) -> DataFrame:
-    cutoff = F.lit(now).cast("timestamp_ntz") - F.make_interval(days=F.lit(days))
+    cutoff = ntz(now) - F.make_interval(days=F.lit(days))
     per_entry = entries(log).select("job_name", (F.col("execution_start_time") >= cutoff).alias("_k"))
     return per_entry.groupBy("job_name").agg(count_where(F.col("_k")).alias("kept_entries"),
                                              count_where(~F.col("_k")).alias("purged_entries"))

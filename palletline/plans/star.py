@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palletline.functions.arith import ntz
+
 from palletline.operators.dimensions import build_dim_retailer, build_dim_sku
 from palletline.operators.facts import (
     RETAILER_PREFIX,
@@ -32,7 +34,7 @@ DEFAULT_FACT_LOAD_TS = dt.datetime(2025, 4, 1, 2, 0)
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 @dataclass(frozen=True)

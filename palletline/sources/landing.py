@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palletline.functions.convert import convert
 from palletline.schemas import DEMAND_COLUMNS_DDL, DEMAND_TEXT_LIMITS, LANDING_LINES_DDL, struct_of
 
 FIELDS = struct_of(DEMAND_COLUMNS_DDL).fields
@@ -29,9 +30,6 @@ N_FIELDS = len(FIELDS)
 
 # A comma ends a field only when an even number of quotes follows it.
 _SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def split_fields(line: Column) -> Column:
@@ -43,27 +41,6 @@ def split_fields(line: Column) -> Column:
         .otherwise(f))
 
 
-def _convert(field: Column, data_type) -> tuple[Column, Column]:
-    """(typed value, failure) for one field; an empty field is NULL and never fails."""
-    empty = field.isNull() | (field == "")
-    name = data_type.simpleString()
-    if name == "date":
-        value = F.when(field.rlike(_DATE), F.try_to_date(field, "yyyy-MM-dd"))
-    elif name == "int":
-        value = F.when(field.rlike(_INT), field.try_cast("int"))
-    elif name.startswith("decimal"):
-        scale = data_type.scale
-        value = F.when(field.rlike(_DECIMAL),
-                       field.try_cast(f"decimal(38,{scale})").try_cast(name))
-    elif name == "boolean":
-        value = F.when(field == "1", F.lit(True)).when(field == "0", F.lit(False))
-    else:
-        value = field
-    value = F.when(~empty, value)
-    failed = ~empty & value.isNull()
-    return value, failed
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Non-header landing lines with typed demand columns, ``file_date`` from
     the file name, and ``reason`` (NULL for a good line)."""
@@ -71,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     values, reasons = [], []
     for i, field in enumerate(FIELDS):
         raw = F.try_element_at(F.col("_fields"), F.lit(i + 1))
-        value, failed = _convert(raw, field.dataType)
+        value, failed = convert(raw, field.dataType)
         values.append(value.alias(field.name))
         reasons.append(F.when(failed, F.lit(f"{field.name}:bad_value")))
         limit = DEMAND_TEXT_LIMITS.get(field.name)
