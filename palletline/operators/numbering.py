@@ -37,19 +37,28 @@ def _offsets(ranged: DataFrame, weight: Column | None = None) -> DataFrame:
 
 def sequence_number(df: DataFrame, order: list[Column], name: str, start: int | Column = 1,
                     partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order``.
+    """Add ``name`` = start, start+1, ... following ``order`` (ascending).
 
     The order must be total (unique) for the numbers to be reproducible;
-    every caller orders by a key.
+    every caller orders by a key.  The per-range counts come from a second,
+    pruned branch over the same input; for the dimension-sized inputs
+    numbered here that costs less than materializing the input first.
     """
-    ranged = _ranged(df, order, partitions)
-    offsets = _offsets(ranged)
-    within = Window.partitionBy(_PART).orderBy(*order)
+    keys = [f"_order{i}" for i in range(len(order))]
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (ranged.withColumn("_rn", F.row_number().over(within))
-            .join(F.broadcast(offsets), _PART)
-            .withColumn(name, (start_col - 1 + F.col(_OFFSET) + F.col("_rn")).cast("bigint"))
-            .drop(_PART, _OFFSET, "_rn"))
+    columns = df.columns
+    packed = df.select(F.struct(*[F.col(c) for c in columns]).alias("_row"),
+                       start_col.alias("_start"), *[o.alias(k) for o, k in zip(order, keys)])
+    ranged = _ranged(packed, [F.col(k) for k in keys], partitions)
+    per_range = ranged.groupBy(_PART).agg(F.count(F.lit(1)).cast("bigint").alias("_w"))
+    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(_PART, F.coalesce(F.sum("_w").over(running), F.lit(0)).alias(_OFFSET))
+    within = Window.partitionBy(_PART).orderBy(*[F.col(k) for k in keys])
+    numbered = (ranged.withColumn("_rn", F.row_number().over(within))
+                .join(F.broadcast(offsets), _PART))
+    return numbered.select(
+        *[F.col(f"_row.{c}").alias(c) for c in columns],
+        (F.col("_start") - 1 + F.col(_OFFSET) + F.col("_rn")).cast("bigint").alias(name))
 
 
 def rank_desc(df: DataFrame, value: str, name: str, by: list[str] | tuple = (),
