@@ -169,7 +169,7 @@ measure("data_quality_score")(lambda k, c: (F.lit(1.0) - (
 # Retailers ------------------------------------------------------------------------------------
 measure("active_retailers")(lambda k, c: _distinct(k & (F.col("units_sold") > 0), "retailer_key"))
 
-# Aliases used by the original dashboard.
+# Other names the dashboard uses for the same measures.
 ALIASES = {
     "promotion_sales_percent": "promo_revenue_percent",
     "avg_stock_availability": "avg_stock_available",
