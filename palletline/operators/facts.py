@@ -31,13 +31,21 @@ SKU_PREFIX = "_s_"
 RETAILER_PREFIX = "_r_"
 
 
+def _sku_key(sku: Column, pack: Column) -> Column:
+    return F.struct(sku.alias("sku"), pack.alias("pack_type"))
+
+
+def _retailer_key(retailer_id: Column) -> Column:
+    return F.struct(retailer_id.alias("retailer_id"))
+
+
 def _sku_side(dim_sku: DataFrame, attrs: Sequence[str]) -> DataFrame:
-    return dim_sku.select(F.col("sku").alias("_k_sku"), F.col("pack_type").alias("_k_pack"),
-                          "sku_key", *[F.col(a).alias(SKU_PREFIX + a) for a in attrs])
+    return dim_sku.select(_sku_key(F.col("sku"), F.col("pack_type")).alias("_k_sku"), "sku_key",
+                          *[F.col(a).alias(SKU_PREFIX + a) for a in attrs])
 
 
 def _retailer_side(dim_retailer: DataFrame, attrs: Sequence[str]) -> DataFrame:
-    return dim_retailer.select(F.col("retailer_id").alias("_k_ret"), "retailer_key",
+    return dim_retailer.select(_retailer_key(F.col("retailer_id")).alias("_k_ret"), "retailer_key",
                                *[F.col(a).alias(RETAILER_PREFIX + a) for a in attrs])
 
 
@@ -50,12 +58,15 @@ def resolve_demand(demand: DataFrame, dim_sku: DataFrame, dim_retailer: DataFram
     ``_r_us_region``) so they never clash with the staged columns of the
     same name.
     """
+    # Keys travel as structs: a struct is never NULL, so the optimizer adds
+    # no "key is not null" filter that would normalize every line twice.
+    # Dimension keys never hold NULLs, so a NULL inside a struct matches nothing.
     keyed = demand.select(
-        "*", norm_key("sku").alias("_k_sku"), norm_pack_type("pack_type").alias("_k_pack"),
-        norm_key("retailer_id").alias("_k_ret"))
-    joined = (keyed.join(_sku_side(dim_sku, sku_attrs), ["_k_sku", "_k_pack"], "left")
+        "*", _sku_key(norm_key("sku"), norm_pack_type("pack_type")).alias("_k_sku"),
+        _retailer_key(norm_key("retailer_id")).alias("_k_ret"))
+    joined = (keyed.join(_sku_side(dim_sku, sku_attrs), ["_k_sku"], "left")
               .join(_retailer_side(dim_retailer, retailer_attrs), ["_k_ret"], "left"))
-    return joined.drop("_k_sku", "_k_pack", "_k_ret")
+    return joined.drop("_k_sku", "_k_ret")
 
 
 def is_fact(resolved: DataFrame | None = None) -> Column:
