@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from palletline.functions.arith import count_where, ratio_or_zero, sum_money
 from palletline.operators import measures as M
-from palletline.operators.numbering import ascending_positions, rank_desc
+from palletline.operators.numbering import exact_quantile, rank_desc
 from palletline.plans.star import DEFAULT_FACT_LOAD_TS, Star, ts_literal
 from palletline.plans.star_sql import star_query
 
@@ -497,22 +497,11 @@ FROM t
 def revenue_p90_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact interpolated 90th percentile of fact-row revenue.
 
-    The revenue column is range-sorted across tasks; only the two rows
-    around position 0.9 × (n − 1) are kept, so no task holds all values."""
-    values = Star.read(spark, root).facts().where(F.col("revenue").isNotNull()).select(
-        F.col("revenue").cast("double").alias("v"))
-    n = values.agg(F.count(F.lit(1)).alias("_n"))
-    h = F.lit(0.9) * (F.col("_n") - 1)
-    lo = F.floor(h).cast("bigint")
-    around = ascending_positions(values, "v").crossJoin(F.broadcast(n)).where(
-        (F.col("pos") == lo) | (F.col("pos") == lo + 1)).select(
-        "v", "pos", lo.alias("_lo"), (h - lo).alias("_frac"))
-    picked = around.agg(F.max(F.when(F.col("pos") == F.col("_lo"), F.col("v"))).alias("_a"),
-                        F.max(F.when(F.col("pos") == F.col("_lo") + 1, F.col("v"))).alias("_b"),
-                        F.max("_frac").alias("_frac"))
-    value = F.when(F.col("_b").isNull() | (F.col("_frac") == 0), F.col("_a")).otherwise(
-        F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a")))
-    return picked.select(value.alias("top10_revenue_threshold"))
+    Exact selection inside an approximate bracket: no task orders or holds
+    the whole revenue column (see ``exact_quantile``)."""
+    facts = Star.read(spark, root).facts()
+    return exact_quantile(facts, "revenue", 0.9).select(
+        F.col("quantile").alias("top10_revenue_threshold"))
 
 
 REVENUE_P90_EXACT_SQL = star_query("""

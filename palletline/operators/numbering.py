@@ -1,10 +1,18 @@
-"""Global numbering and ranking without funnelling rows through one task.
+"""Global numbering, ranks and exact quantiles without funnelling rows through one task.
 
 A window with an ``orderBy`` but no ``partitionBy`` sorts every row in a
-single task.  These operators instead range-partition the rows by the order,
-number each range in parallel, and add the row counts of all earlier ranges.
-Only one row per range (a few hundred at most) crosses to a single task,
-and it is broadcast back.
+single task.  The numbering operators instead range-partition the rows by
+the order, number each range in parallel, and add the row counts of all
+earlier ranges.  Only one row per range crosses to a single task, and it is
+broadcast back.
+
+Range boundaries come from sampling, and two executions of the same range
+exchange may sample differently.  The range-partitioned rows are therefore
+checkpointed once (to the shared checkpoint folder) and both the per-range
+counts and the numbering read that single copy, which also cuts the lineage
+so a lost executor repeats only the reads.  These operators are meant for
+dimension-sized inputs; exact quantiles over fact-sized columns use
+``exact_quantile``, which never orders the whole column.
 """
 
 from __future__ import annotations
@@ -12,19 +20,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from palletline.session import checkpoint_root
+
 _PART = "_range_part"
 _OFFSET = "_range_offset"
 
 
-def _range_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
-    n = _range_count(df, partitions)
-    return df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    split = (df.repartitionByRange(partitions, *order) if partitions
+             else df.repartitionByRange(*order))
+    checkpoint_root(df.sparkSession)
+    return split.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _offsets(ranged: DataFrame, weight: Column | None = None) -> DataFrame:
@@ -40,9 +46,7 @@ def sequence_number(df: DataFrame, order: list[Column], name: str, start: int |
     """Add ``name`` = start, start+1, ... following ``order`` (ascending).
 
     The order must be total (unique) for the numbers to be reproducible;
-    every caller orders by a key.  The per-range counts come from a second,
-    pruned branch over the same input; for the dimension-sized inputs
-    numbered here that costs less than materializing the input first.
+    every caller orders by a key.
     """
     keys = [f"_order{i}" for i in range(len(order))]
     start_col = start if isinstance(start, Column) else F.lit(start)
@@ -100,11 +104,7 @@ def rank_desc(df: DataFrame, value: str, name: str, by: list[str] | tuple = (),
 
 def ascending_positions(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
     """``(value, pos)`` for every row of ``df``, ``pos`` the 0-based position in
-    ascending ``value`` order.
-
-    Used for exact order statistics over a large column: the column is
-    range-sorted in parallel and the caller keeps only the positions it needs.
-    """
+    ascending ``value`` order (for dimension-sized inputs)."""
     order = [F.col(value).asc()]
     ranged = _ranged(df.select(value), order, partitions)
     offsets = _offsets(ranged)
@@ -112,3 +112,54 @@ def ascending_positions(df: DataFrame, value: str, partitions: int | None = None
     return (ranged.withColumn("_rn", F.row_number().over(within))
             .join(F.broadcast(offsets), _PART)
             .select(value, (F.col(_OFFSET) + F.col("_rn") - 1).alias("pos")))
+
+
+def exact_quantile(df: DataFrame, value: str, q: float, accuracy: int = 100_000) -> DataFrame:
+    """One row ``quantile``: the interpolated ``q`` quantile of the non-NULL
+    ``value``s (positions ``q × (n − 1)``), NULL when there are none.
+
+    Selection inside an approximate bracket, in three aggregate passes:
+    an approximate quantile summary (relative rank error 1/``accuracy``)
+    gives values ``lo``/``hi`` whose ranks surely enclose the two wanted
+    positions; an exact count of values below ``lo`` fixes the offset; and
+    only the distinct values inside ``[lo, hi]``, with their counts, are
+    ordered.  A value held by a huge number of rows is one row there, so
+    no task ever holds more than about 6 × n / ``accuracy`` distinct values.
+    """
+    x = F.col(value).cast("double")
+    values = df.where(F.col(value).isNotNull()).select(x.alias("_v"))
+    margin = 3.0 / accuracy
+    bounds = values.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(q - margin, 0.0), min(q + margin, 1.0)], accuracy)
+        .alias("_b"),
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    # A small input is bracketed whole (at most 2 × accuracy values).
+    small = F.col("_n") < 2 * accuracy
+    bounds = bounds.select(
+        "_n", F.when(small, F.col("_min")).otherwise(F.col("_b")[0]).alias("_lo"),
+        F.when(small, F.col("_max")).otherwise(F.col("_b")[1]).alias("_hi"))
+    tagged = values.crossJoin(F.broadcast(bounds))
+    below = tagged.agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = (tagged.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+              .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
+    # Bounded by the bracket: ordered in one small window.
+    cum = inside.withColumn("_upto", F.sum("_c").over(
+        Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
+    h = F.lit(q) * (F.col("_n") - 1)
+    k = F.floor(h).cast("bigint")
+    located = cum.crossJoin(F.broadcast(bounds.crossJoin(below))).select(
+        "_v", "_upto", "_c", "_below", k.alias("_k"), (h - k).alias("_frac"))
+    # The value at 0-based position p is the first whose cumulative count
+    # (offset by the values below the bracket) exceeds p.
+    start = F.col("_below") + F.col("_upto") - F.col("_c")
+    end = F.col("_below") + F.col("_upto")
+
+    def value_at(p):
+        return F.min(F.when((p >= start) & (p < end), F.col("_v")))
+
+    picked = located.agg(value_at(F.col("_k")).alias("_a"),
+                         value_at(F.col("_k") + 1).alias("_b"), F.max("_frac").alias("_frac"))
+    result = F.when(F.col("_b").isNull() | (F.col("_frac") == 0), F.col("_a")).otherwise(
+        F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a")))
+    return picked.select(result.alias("quantile"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -46,3 +47,16 @@ def test_rank_desc_within_groups_matches_brute_force(spark):
     pdf["g"] = pdf["g"].fillna("<null>")
     expected = pdf.groupby("g")["v"].rank(method="min", ascending=False, na_option="bottom")
     assert got.sort_index().tolist() == expected.astype(int).sort_index().tolist()
+
+
+def test_exact_quantile_matches_interpolated_percentile(spark):
+    from palletline.operators.numbering import exact_quantile
+
+    rng = np.random.default_rng(9)
+    # Heavy ties: a third of the rows hold one value.
+    values = np.concatenate([rng.normal(50, 20, 2000).round(2), np.full(1000, 42.0)])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
+    for q in (0.1, 0.5, 0.9):
+        for accuracy in (100, 100_000):
+            got = exact_quantile(df, "v", q, accuracy).first()["quantile"]
+            assert abs(got - float(np.quantile(values, q))) < 1e-9
