@@ -7,21 +7,25 @@ earlier ranges.  Only one row per range crosses to a single task, and it is
 broadcast back.
 
 Range boundaries come from sampling, and two executions of the same range
-exchange may sample differently.  The range-partitioned rows are therefore
-checkpointed once (to the shared checkpoint folder) and both the per-range
-counts and the numbering read that single copy, which also cuts the lineage
-so a lost executor repeats only the reads.  These operators are meant for
-dimension-sized inputs; exact quantiles over fact-sized columns use
-``exact_quantile``, which never orders the whole column.
+exchange may sample differently.  The range-partitioned rows, tagged with
+their range, are therefore written once as a table in the shared checkpoint
+folder, and both the per-range counts and the numbering read that table.
+Writing also cuts the lineage, so a lost executor repeats only reads.
+These operators are meant for dimension-sized inputs; exact quantiles over
+fact-sized columns use ``exact_quantile``, which never orders the whole
+column.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palletline.session import checkpoint_root
 
+
 _PART = "_range_part"
 _OFFSET = "_range_offset"
 
@@ -29,8 +33,9 @@ _OFFSET = "_range_offset"
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     split = (df.repartitionByRange(partitions, *order) if partitions
              else df.repartitionByRange(*order))
-    checkpoint_root(df.sparkSession)
-    return split.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/range-splits/{uuid.uuid4().hex}"
+    split.withColumn(_PART, F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _offsets(ranged: DataFrame, weight: Column | None = None) -> DataFrame:
