@@ -162,6 +162,34 @@ def merge_dimension(target: DataFrame | None, batch: DataFrame, spec: DimensionS
     return matched_or_old.unionByName(numbered.select(*cols))
 
 
+def detect_changes(target: DataFrame, batch_states: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Label each key of an accepted batch ``new``, ``changed`` or
+    ``unchanged`` against ``target`` (NULL equals NULL, NULL differs from any
+    value)."""
+    current = target.select(*spec.natural, _attrs(spec).alias("_target"))
+    joined = batch_states.join(current, list(spec.natural), "left")
+    change = (F.when(F.col("_target").isNull(), "new")
+              .when(F.col("attrs").eqNullSafe(F.col("_target")), "unchanged")
+              .otherwise("changed"))
+    return joined.select(*spec.natural, change.alias("change_type"))
+
+
+def dedupe_source(df: DataFrame, key: list[str], latest: str, tiebreak: list[str]) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``latest`` (a date),
+    ties going to the first row by ``tiebreak`` columns ascending, NULLs last.
+
+    Expressed as ``min_by`` over a sort-key struct, a partial aggregate, so
+    a key sent many times never gathers its rows in one task.
+    """
+    age = F.datediff(F.lit("1970-01-01").cast("date"), F.col(latest))
+    sort_key = F.struct(F.coalesce(age, F.lit(2 ** 31 - 1)).alias("_age"),
+                        *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c)
+                          for c in tiebreak])
+    row = F.struct(*[F.col(c) for c in df.columns if c not in key])
+    best = df.groupBy(*key).agg(F.min_by(row, sort_key).alias("_row"))
+    return best.select(*key, "_row.*").select(*df.columns)
+
+
 def build_dim_sku(sku_stage: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """The product dimension after loading every extract of ``sku_stage``."""
     states = accepted_states(normalize_sku_stage(sku_stage), SKU_SPEC)
