@@ -163,16 +163,21 @@ FROM {_ENTRIES_SQL} GROUP BY job_name
 def record_run(spark: SparkSession, root: str) -> DataFrame:
     """Stage the three feeds as one logged job and return the run-log rows it appended.
 
-    The existing history is copied into this warehouse's run log once, then
-    each staging write is one step whose row count is observed on the write
-    itself; a whole-job outcome row (step 0) closes the run.
+    The warehouse run log starts as a copy of the existing history (made once,
+    when the log does not exist yet); each staging write is then one step whose
+    row count is observed on the write itself, and a whole-job outcome row
+    (step 0) closes the run.
     """
     base = job_root(spark, root, "monitoring")
     log_path = base + "/run_log"
-    history = _log(spark, root)
-    write_table(history, log_path)
+    try:
+        log = spark.read.parquet(log_path)
+    except Exception as err:  # first run: start the log from the history
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        log = write_table(_log(spark, root), log_path)
     recorder = O.RunRecorder(spark, log_path, "ETL_01_Stage_Feeds",
-                             O.RunRecorder.next_execution_id(history))
+                             O.RunRecorder.next_execution_id(log))
     feeds = StagedFeeds.read(spark, root)
     first_id = recorder.next_id
 

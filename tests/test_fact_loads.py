@@ -90,3 +90,27 @@ def test_nightly_build_is_repeatable(spark):
     assert first == again
     staged = spark.read.parquet(f"{ROOT}/demand_stage.parquet").count()
     assert first["fact_sku_demand_daily"] + first["rejected_demand_rows"] == staged
+
+
+def test_record_run_appends_one_row_per_step_and_an_outcome(spark):
+    from palletline.jobs.run_log import record_run
+
+    first = record_run(spark, ROOT).orderBy("execution_id").collect()
+    second = record_run(spark, ROOT).orderBy("execution_id").collect()
+    assert [r["step_id"] for r in first] == [1, 2, 3, 0]
+    assert first[0]["row_count"] == spark.read.parquet(f"{ROOT}/sku_stage.parquet").count()
+    assert all(r["run_status"] == 1 for r in first)
+    assert second[0]["execution_id"] == first[-1]["execution_id"] + 1
+
+
+def test_warehouse_star_prunes_months_for_a_date_range(spark, capsys):
+    from palletline.plans.warehouse import WarehouseStar
+
+    W.nightly_warehouse_build(spark, ROOT)
+    star = WarehouseStar.from_warehouse(spark, W._warehouse(spark, ROOT, "nightly"))
+    window = star.between(dt.date(2024, 11, 1), dt.date(2024, 11, 30))
+    facts = window.facts()
+    facts.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(month" in capsys.readouterr().out
+    expected = star.facts().where(F.col("date").between(dt.date(2024, 11, 1), dt.date(2024, 11, 30)))
+    assert facts.count() == expected.count() > 0
