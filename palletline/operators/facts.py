@@ -69,7 +69,8 @@ def resolve_demand(demand: DataFrame, dim_sku: DataFrame, dim_retailer: DataFram
     return joined.drop("_k_sku", "_k_ret")
 
 
-def is_fact(resolved: DataFrame | None = None) -> Column:
+def is_fact() -> Column:
+    """A staged line is a fact when it has a date and both keys resolved."""
     return (F.col("date").isNotNull() & F.col("sku_key").isNotNull()
             & F.col("retailer_key").isNotNull())
 

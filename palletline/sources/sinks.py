@@ -15,7 +15,6 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SNAPSHOT_COLUMN = "snapshot"
 
@@ -86,6 +85,3 @@ def latest_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
         return None
     return spark.read.parquet(f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={ids[-1]}")
 
-
-def month_column(date_col: str = "date"):
-    return F.date_format(F.col(date_col), "yyyy-MM").alias("month")
