@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from palletline.operators import quality as Q
 from palletline.plans.star import Star
 from palletline.plans.star_sql import WS, key_sql, pack_sql, star_query
+from palletline.schemas import DEMAND_STAGE_DDL, RETAILER_STAGE_DDL, SKU_STAGE_DDL, column_names
 from palletline.session import job_root
 from palletline.sources.sinks import append_rows, write_table
 from palletline.sources.tables import StagedFeeds, read_table
@@ -210,6 +211,19 @@ def column_completeness(spark: SparkSession, root: str) -> DataFrame:
                                   "demand_stage": feeds.demand})
 
 
+def _completeness_sql() -> str:
+    parts = []
+    for table, ddl in (("sku_stage", SKU_STAGE_DDL), ("retailer_stage", RETAILER_STAGE_DDL),
+                       ("demand_stage", DEMAND_STAGE_DDL)):
+        for column in column_names(ddl):
+            parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+                         f"100.0 * count({column}) / count(*) AS pct_non_null FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_COMPLETENESS_SQL = _completeness_sql()
+
+
 def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alert rows for failed or warned gate checks, appended to the alert table."""
     alerts = Q.quality_alerts(_gate(spark, root), ALERT_TIME)
