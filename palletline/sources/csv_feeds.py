@@ -119,3 +119,35 @@ def ingest_auxiliary(spark: SparkSession, name: str, path: str) -> tuple[DataFra
     if name == "region_map":
         good = good.withColumn("us_states", split_list("us_states"))
     return good, rejected
+
+
+def _csv_batch_writer(out_root: str, ddl: str):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        good, rejected = convert_types(batch, ddl)
+        suffix = f"batch_id={batch_id}"
+        _with_file_date(good, None).write.mode("overwrite").parquet(f"{out_root}/loaded/{suffix}")
+        rejected.write.mode("overwrite").parquet(f"{out_root}/rejected/{suffix}")
+        (batch.select("source_file").distinct().withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{out_root}/loaded_files/{suffix}"))
+    return process
+
+
+def ingest_new_files(spark: SparkSession, landing_dir: str, out_root: str, checkpoint_dir: str,
+                     ddl: str = DEMAND_FILE_DDL, max_files_per_trigger: int = 10) -> None:
+    """Load every date-stamped CSV file that arrived in ``landing_dir`` since
+    the last run, each exactly once, then stop.
+
+    Structured Streaming's file source remembers processed files in the
+    checkpoint, so a restart picks up only new files; typed rows, rejects
+    and the names of loaded files are written per micro-batch id, so a
+    replayed batch overwrites its own output instead of duplicating it."""
+    fields = [T.StructField(f.name, T.StringType(), True) for f in struct_of(ddl).fields]
+    schema = T.StructType([*fields, T.StructField(CORRUPT, T.StringType(), True)])
+    source = (spark.readStream.schema(schema).option("header", True)
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+              .option("recursiveFileLookup", True)
+              .option("maxFilesPerTrigger", max_files_per_trigger).csv(landing_dir)
+              .withColumn("source_file", F.input_file_name()))
+    query = (source.writeStream.foreachBatch(_csv_batch_writer(out_root, ddl))
+             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    query.awaitTermination()

@@ -62,3 +62,25 @@ def test_region_map_state_list_becomes_an_array(spark, scratch_dir):
     ])
     good, _ = ingest_auxiliary(spark, "region_map", folder)
     assert good.collect()[0]["us_states"] == ["IL", "IN", "OH"]
+
+
+def test_new_files_are_loaded_once_across_restarts(spark, scratch_dir):
+    from palletline.sources.csv_feeds import ingest_new_files
+
+    header = ("date,sku,pack_type,retailer_id,us_region,channel,units_sold,delivered_qty,"
+              "pallets_shipped,weight_lbs_shipped,stock_available,avg_price,revenue,"
+              "promotion_flag,avg_delivery_days")
+    line = "2024-12-31,SN-1,Carton,RET1,South,Retail,3,3,1,11.50,4,2.5,7.5000,0,1.5"
+    run = os.path.join(scratch_dir, "csv-stream")
+    landing = os.path.join(run, "landing")
+    _write(os.path.join(landing, "2025-01-01"), "a.csv", [header, line, line.replace(",3,3,", ",x,3,")])
+    ingest_new_files(spark, landing, os.path.join(run, "out"), os.path.join(run, "ckpt"))
+    _write(os.path.join(landing, "2025-01-02"), "b.csv", [header, line, line])
+    ingest_new_files(spark, landing, os.path.join(run, "out"), os.path.join(run, "ckpt"))
+    ingest_new_files(spark, landing, os.path.join(run, "out"), os.path.join(run, "ckpt"))
+    loaded = spark.read.parquet(os.path.join(run, "out", "loaded"))
+    assert loaded.count() == 3
+    assert sorted(r["file_date"] for r in loaded.select("file_date").collect()) == [
+        dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 2)]
+    rejected = spark.read.parquet(os.path.join(run, "out", "rejected"))
+    assert [r["reason"] for r in rejected.collect()] == ["units_sold:bad_value"]
