@@ -320,23 +320,12 @@ FROM b
 """)
 
 
-def _monthly_revenue(star: Star) -> DataFrame:
-    return _with_month(star.facts()).groupBy("month").agg(sum_money("revenue").alias("revenue"))
-
-
-def _shifted(monthly: DataFrame, months: int, name: str) -> DataFrame:
-    """Monthly revenue re-keyed ``months`` later: the calendar-period shift."""
-    return monthly.select(F.add_months("month", months).alias("month"), F.col("revenue").alias(name))
-
-
 def yoy_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue against the same calendar month a year earlier."""
-    monthly = _monthly_revenue(Star.read(spark, root))
-    joined = monthly.join(_shifted(monthly, 12, "revenue_last_year"), "month", "left")
-    growth = F.when(F.coalesce(F.col("revenue_last_year"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
-        (F.coalesce(F.col("revenue"), F.lit(0)) - F.col("revenue_last_year")).cast("double")
-        / F.col("revenue_last_year").cast("double") * 100)
-    return joined.select("month", "revenue", "revenue_last_year", growth.alias("yoy_growth_pct"))
+    out = M.period_comparison(Star.read(spark, root), 12, current_null_as_zero=True)
+    return out.select(F.col("period").alias("month"), "revenue",
+                      F.col("previous_revenue").alias("revenue_last_year"),
+                      F.col("growth_pct").alias("yoy_growth_pct"))
 
 
 YOY_GROWTH_BY_MONTH_SQL = star_query("""
@@ -352,12 +341,9 @@ FROM m a LEFT JOIN m b ON b.month = a.month - INTERVAL 12 MONTH
 
 def mom_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Each month's revenue growth against the calendar month before it."""
-    monthly = _monthly_revenue(Star.read(spark, root))
-    joined = monthly.join(_shifted(monthly, 1, "prev_month_revenue"), "month", "left")
-    growth = F.when(F.coalesce(F.col("prev_month_revenue"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
-        (F.col("revenue") - F.col("prev_month_revenue")).cast("double")
-        / F.col("prev_month_revenue").cast("double") * 100)
-    return joined.select("month", "revenue", "prev_month_revenue", growth.alias("growth_pct"))
+    out = M.period_comparison(Star.read(spark, root), 1)
+    return out.select(F.col("period").alias("month"), "revenue",
+                      F.col("previous_revenue").alias("prev_month_revenue"), "growth_pct")
 
 
 MOM_GROWTH_BY_MONTH_SQL = star_query("""

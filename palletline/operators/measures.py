@@ -264,3 +264,32 @@ def evaluate(star: Star, measures: Sequence[str], by: Sequence[str] = (),
         overall = star.facts().agg(*[m.build(F.lit(True), ctx).alias(m.name) for m in globals_])
         result = result.crossJoin(F.broadcast(overall))
     return result.select(*keys, *[m.name for m in chosen])
+
+
+def period_comparison(star: Star, months_back: int, by: Sequence[str] = (),
+                      period: str = "month", current_null_as_zero: bool = False) -> DataFrame:
+    """Revenue per group and calendar period against the same group's revenue
+    ``months_back`` months earlier, with the growth in percent.
+
+    The earlier period is the whole calendar period shifted back, joined by
+    key (never ``lag`` over the rows present), so a gap in the data does not
+    shift the comparison.  Growth is 0 when the earlier revenue is 0 or NULL;
+    with ``current_null_as_zero`` a NULL current revenue counts as 0.
+    Columns: ``by``, ``period``, ``revenue``, ``previous_revenue``,
+    ``growth_pct``.
+    """
+    sku_attrs, retailer_attrs = _attributes(by)
+    facts = star.facts(sku_attrs, retailer_attrs).withColumn(
+        "period", F.trunc("date", period).cast("date"))
+    per = facts.groupBy(*by, "period").agg(F.sum("revenue").cast("decimal(28,4)").alias("revenue"))
+    earlier = per.select(*[F.col(c).alias(f"_p_{c}") for c in by],
+                         F.add_months("period", months_back).alias("_p_period"),
+                         F.col("revenue").alias("previous_revenue"))
+    cond = [per["period"] == earlier["_p_period"],
+            *[per[c].eqNullSafe(earlier[f"_p_{c}"]) for c in by]]
+    joined = per.join(earlier, cond, "left")
+    current = F.coalesce(F.col("revenue"), F.lit(0)) if current_null_as_zero else F.col("revenue")
+    growth = F.when(F.coalesce(F.col("previous_revenue"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
+        (current - F.col("previous_revenue")).cast("double")
+        / F.col("previous_revenue").cast("double") * 100)
+    return joined.select(*by, "period", "revenue", "previous_revenue", growth.alias("growth_pct"))
