@@ -245,7 +245,7 @@ def revenue_concentration_by_region(spark: SparkSession, root: str) -> DataFrame
     sizes = per_retailer.groupBy("us_region").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_retailers")).withColumn(
         "k", F.greatest(F.lit(1), F.floor(F.col("n_retailers") / 10)).cast("bigint"))
-    joined = ranked.join(F.broadcast(sizes), ranked.us_region.eqNullSafe(sizes.us_region)).drop(
+    joined = ranked.join(sizes, ranked.us_region.eqNullSafe(sizes.us_region)).drop(
         sizes.us_region)
     out = joined.groupBy("us_region").agg(
         F.first("n_retailers").alias("n_retailers"), F.first("k").alias("k"),

@@ -51,10 +51,10 @@ def revenue_by_manufacturer(spark: SparkSession, root: str) -> DataFrame:
     group."""
     facts = Star.read(spark, root).facts(sku_attrs=["brand"]).withColumn(
         "_brand", F.upper(strip_ws("brand")))
-    # One row per manufacturer: a small fixed list, broadcast to the facts.
+    # One row per manufacturer; the planner broadcasts it when its size allows.
     makers = read_table(spark, root, "manufacturers").select(
         F.upper(strip_ws("brand")).alias("_brand"), "manufacturer_id", "manufacturer_name")
-    joined = facts.join(F.broadcast(makers), "_brand", "left")
+    joined = facts.join(makers, "_brand", "left")
     return joined.groupBy("manufacturer_id", "manufacturer_name").agg(
         sum_money("revenue").alias("total_revenue"), sum_long("units_sold").alias("total_units"),
         F.countDistinct("sku_key").cast("bigint").alias("active_skus"))
