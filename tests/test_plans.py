@@ -35,3 +35,21 @@ def test_fact_scan_reads_only_needed_columns(spark, capsys):
     assert demand_scans
     for line in demand_scans:
         assert "revenue" not in line and "stock_available" not in line
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    from frames import assert_frames_match
+    from palletline.jobs import measures as M2
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((R.top_skus(spark, ROOT).toPandas(),
+                            M2.sku_revenue_rank(spark, ROOT).toPandas(),
+                            M2.revenue_p90_exact(spark, ROOT).toPandas()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for a, b in zip(*results):
+        assert_frames_match(a, b)
