@@ -28,6 +28,15 @@ from palletline.session import checkpoint_root
 _PART = "_range_part"
 _OFFSET = "_range_offset"
 
+# Inputs proven to hold at most this many rows are numbered in one task
+# (a plain window); larger inputs take the range-by-range path.
+SINGLE_TASK_ROWS = 100_000
+
+
+def _proven_small(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
+    return limit > 0 and df.limit(limit + 1).count() <= limit
+
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     split = (df.repartitionByRange(partitions, *order) if partitions
@@ -46,14 +55,19 @@ def _offsets(ranged: DataFrame, weight: Column | None = None) -> DataFrame:
 
 
 def sequence_number(df: DataFrame, order: list[Column], name: str, start: int | Column = 1,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None,
+                    single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` (ascending).
 
     The order must be total (unique) for the numbers to be reproducible;
-    every caller orders by a key.
+    every caller orders by a key.  An input proven small is numbered by one
+    window in one task; anything larger is numbered range by range.
     """
     keys = [f"_order{i}" for i in range(len(order))]
     start_col = start if isinstance(start, Column) else F.lit(start)
+    if _proven_small(df, single_task_rows):
+        return df.withColumn(name, (start_col - 1 + F.row_number().over(Window.orderBy(*order)))
+                             .cast("bigint"))
     columns = df.columns
     packed = df.select(F.struct(*[F.col(c) for c in columns]).alias("_row"),
                        start_col.alias("_start"), *[o.alias(k) for o, k in zip(order, keys)])
@@ -68,7 +82,8 @@ def sequence_number(df: DataFrame, order: list[Column], name: str, start: int |
 
 
 def rank_desc(df: DataFrame, value: str, name: str, by: list[str] | tuple = (),
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None,
+              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``name`` = 1 + number of rows (of the same ``by`` group) with a
     strictly greater ``value``.
 
@@ -81,6 +96,9 @@ def rank_desc(df: DataFrame, value: str, name: str, by: list[str] | tuple = (),
     and group), and ranks are joined back to the rows.
     """
     by = list(by)
+    if _proven_small(df, single_task_rows):
+        w = Window.partitionBy(*[F.col(c) for c in by]).orderBy(F.col(value).desc_nulls_last())
+        return df.withColumn(name, F.rank().over(w).cast("int"))
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
     order = [*[F.col(c).asc() for c in by], F.col(value).desc_nulls_last()]
     ranged = _ranged(counts, order, partitions)
@@ -104,7 +122,8 @@ def rank_desc(df: DataFrame, value: str, name: str, by: list[str] | tuple = (),
     return out
 
 
-def ascending_positions(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
+def ascending_positions(df: DataFrame, value: str, partitions: int | None = None
+                        ) -> DataFrame:
     """``(value, pos)`` for every row of ``df``, ``pos`` the 0-based position in
     ascending ``value`` order (for dimension-sized inputs)."""
     order = [F.col(value).asc()]
