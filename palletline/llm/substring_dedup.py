@@ -53,12 +53,12 @@ def _travelling(hashes: np.ndarray, ids: np.ndarray, with_first: bool) -> pa.Rec
     hashes, ids = hashes[fresh], ids[fresh]
     settled = np.zeros(len(hashes), dtype=bool)
     settled[1:] = hashes[1:] == hashes[:-1]
-    route = np.where(settled, mix(hashes + ids.view(np.uint64)), hashes)
+    spread = settled.copy()
     if with_first:
         settled[:-1] |= settled[1:]
     return pa.RecordBatch.from_arrays(
-        [pa.array(route.view(np.int64)), pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(settled)],
-        names=["route", "hash", "doc_id", "settled"])
+        [pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(~spread), pa.array(settled)],
+        names=["hash", "doc_id", "travels", "settled"])
 
 
 def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +129,8 @@ def _repeated(batches: Iterator[pa.RecordBatch], with_first: bool) -> Iterator[p
 
 def _found(travelling: DataFrame, with_first: bool) -> DataFrame:
     """Per document, the hashes it shares with an earlier one."""
-    rows = travelling.repartition("route").select("hash", "doc_id", "settled")
-    return (rows.sortWithinPartitions("hash", "doc_id")
+    task = F.when(F.col("travels"), F.col("hash")).otherwise(F.xxhash64("hash", "doc_id"))
+    return (travelling.repartition(task).sortWithinPartitions("hash", "doc_id")
             .mapInArrow(partial(_repeated, with_first=with_first), "doc_id bigint, hash bigint")
             .groupBy("doc_id").agg(F.collect_set("hash").alias("hashes")))
 
@@ -168,9 +168,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     left, joined by single spaces), one row per input row.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    known = rows.where("doc_id is not null and text is not null")
-    travelling = "route bigint, hash bigint, doc_id bigint, settled boolean"
-    shared = _found(known.mapInArrow(_emit_anchors, travelling), True)
-    windows = known.join(shared, "doc_id").mapInArrow(_emit_windows, travelling)
+    travelling = "hash bigint, doc_id bigint, travels boolean, settled boolean"
+    shared = _found(rows.where("doc_id is not null").mapInArrow(_emit_anchors, travelling), True)
+    windows = rows.join(shared, "doc_id").mapInArrow(_emit_windows, travelling)
     return (rows.join(_found(windows, False), "doc_id", "left")
             .mapInArrow(_cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"))
