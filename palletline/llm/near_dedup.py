@@ -9,8 +9,12 @@ each candidate is confirmed by the exact overlap of the full sets.
 
 Documents with equal sets form one node from the start, so a large group of
 copies costs one comparison.  Inside a bucket every node is first compared with
-one leader; only nodes that the confirmed links have not joined yet are then
-compared with each other.  Skipped pairs are always in one component already.
+a few leaders, those that share most buckets with others and so lie in the
+middle of their group.  Only nodes that the links found have not joined yet are
+then compared with each other, and of those only pairs whose distances to the
+bucket's first leader differ by no more than a link allows (the distance between
+sets obeys the triangle inequality).  Every skipped pair is thus either in one
+component already or sure to be too different.
 
 Odd rows: a document without words (or null text) has no shingles and is linked
 with nothing; one with fewer than five words is a single shingle; repeated ids
@@ -35,7 +39,7 @@ BINS = 128
 # 25 bands of 5 bins: a pair of similarity 0.85 misses every band with
 # probability 4e-7, one of similarity 0.8 with probability 5e-5.
 BANDS, BAND_BINS = 25, 5
-LEADER_PASSES = 2
+LEADERS, LEADER_PASSES = 8, 2
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,25 +120,30 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["node", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``u``, ``v``) whose full sets overlap enough."""
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Exact overlap of the full sets of each pair (``u``, ``v``)."""
     left = sets.select(F.col("node").alias("u"), F.col("shingles").alias("su"))
     right = sets.select(F.col("node").alias("v"), F.col("shingles").alias("sv"))
-    common = F.size(F.array_intersect("su", "sv"))
-    total = F.size("su") + F.size("sv")
-    # Sizes alone rule out many pairs before the sets are compared.
-    fits = 100 * F.least(F.size("su"), F.size("sv")) >= percent * F.greatest(F.size("su"), F.size("sv"))
-    return (pairs.join(left, "u").join(right, "v").where(fits)
-            .where(100 * common >= percent * (total - common)).select("u", "v"))
+    return (pairs.join(left, "u").join(right, "v")
+            .select("u", "v", F.size(F.array_intersect("su", "sv")).alias("common"),
+                    (F.size("su") + F.size("sv")).alias("sizes")))
+
+
+def _linked(measured: DataFrame, percent: int) -> DataFrame:
+    return measured.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("u", "v")
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.greatest(a, b).alias("u"), F.least(a, b).alias("v")]
 
 
 def _leader_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Each node of a bucket with the bucket's leader, if not joined with it yet."""
-    order: Column = F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")
-    leader = buckets.groupBy("band").agg(F.min(order).alias("lead"))
-    pairs = buckets.join(leader, "band").where("root <> lead.root")
-    return pairs.select(F.greatest("node", "lead.node").alias("u"),
-                        F.least("node", "lead.node").alias("v")).distinct()
+    """Each node of a bucket with the bucket's leaders it isn't joined with yet:
+    the most central node of each of a few hashed parts of the bucket."""
+    part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS))
+    leaders = buckets.groupBy("band", part.alias("part")).agg(F.max(F.struct("weight", "node", "root")).alias("lead"))
+    return (buckets.join(leaders, "band").where("root <> lead.root")
+            .select(*_pair("node", "lead.node")).distinct())
 
 
 def _unsettled(buckets: DataFrame) -> DataFrame:
@@ -147,7 +156,19 @@ def _unsettled(buckets: DataFrame) -> DataFrame:
 def _rooted(buckets: DataFrame, links: DataFrame) -> DataFrame:
     roots = components(links)
     return (buckets.drop("root").join(roots, "node", "left")
-            .select("band", "node", F.coalesce("root", "node").alias("root")))
+            .withColumn("root", F.coalesce("root", "node")))
+
+
+def _remaining_pairs(buckets: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a bucket and may be linked."""
+    placed = buckets.join(pivots, "band").select("band", "node", "root", "pivot", *_pair("node", "pivot"))
+    apart = _measured(placed.select("u", "v").distinct(), sets)
+    distance = 1 - F.col("common") / (F.col("sizes") - F.col("common"))
+    placed = saved(placed.join(apart, ["u", "v"]).select("band", "node", "root", distance.alias("distance")), "placed")
+    other = placed.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "distance")])
+    near = F.abs(F.col("distance") - F.col("other_distance")) <= 1 - percent / 100 + 1e-9
+    return (placed.join(other, "band").where((F.col("root") < F.col("other_root")) & near)
+            .select(*_pair("node", "other_node")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -166,8 +187,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = (described.where("node is not null").groupBy("node")
              .agg(F.min("key").alias("key"), F.first("bands").alias("bands")))
     buckets = nodes.select("node", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    buckets = saved(buckets.join(shared, "band").withColumn("root", F.col("node")), "buckets")
+    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = saved(buckets.join(shared, "band"), "buckets")
+    weights = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
+    buckets = saved(buckets.drop("n").join(weights, "node").withColumn("root", F.col("node")), "buckets")
+    pivots = buckets.groupBy("band").agg(F.max(F.struct("weight", "node")).alias("pivot"))
+    pivots = saved(pivots.select("band", F.col("pivot.node").alias("pivot")), "pivots")
 
     # Full sets, only of nodes that share a bucket, from one row of each node.
     wanted = buckets.select("node").distinct().join(nodes.select("node", "key"), "node")
@@ -175,18 +200,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .mapInArrow(_sets, "node binary, shingles array<bigint>"), "sets")
 
     links = None
-    for turn in range(LEADER_PASSES + 1):
-        if turn < LEADER_PASSES:
-            pairs = _leader_pairs(buckets, turn)
-        else:  # what is left: nodes of different components that share a bucket
-            other = buckets.select("band", F.col("node").alias("other"), F.col("root").alias("far"))
-            pairs = (buckets.join(other, "band").where("root < far")
-                     .select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v"))
-                     .distinct())
-        found = saved(_confirmed(pairs, sets, percent), "confirmed")
+    for turn in range(LEADER_PASSES):
+        pairs = _leader_pairs(buckets, turn)
+        found = saved(_linked(_measured(pairs, sets), percent), "links")
         links = found if links is None else links.union(found)
-        if turn < LEADER_PASSES:
-            buckets = saved(_unsettled(_rooted(buckets, links)), "buckets")
+        buckets = saved(_unsettled(_rooted(buckets, links)), "buckets")
+    found = _linked(_measured(_remaining_pairs(buckets, pivots, sets, percent), sets), percent)
+    links = links.union(saved(found, "links"))
 
     rooted = described.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = rooted.select("key", "doc_id", "n_shingles", "root")
