@@ -217,6 +217,7 @@ class Slicers:
 
 
 def _attributes(columns: Sequence[str]) -> tuple[list[str], list[str]]:
+    columns = list(dict.fromkeys(columns))  # grouped and sliced alike: once is enough
     sku = [c for c in columns if c in SKU_COLUMNS]
     retailer = [c for c in columns if c in RETAILER_COLUMNS and c not in SKU_COLUMNS]
     return sku, retailer

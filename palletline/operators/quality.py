@@ -179,7 +179,7 @@ def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
         long = counts.unpivot("_rows", df.columns, "column_name", "_non_null")
         parts.append(long.select(
             F.lit(name).alias("table_name"), "column_name",
-            (F.col("_non_null").cast("double") * 100 / F.col("_rows")).alias("pct_non_null")))
+            F.try_divide(F.col("_non_null").cast("double") * 100, F.col("_rows")).alias("pct_non_null")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -142,11 +142,11 @@ def price_vs_demand(star: Star) -> DataFrame:
     per_key = star.facts().groupBy("sku_key").agg(
         count_where(point).alias("n_points"),
         F.regr_slope(y, x).alias("_slope"),
-        F.var_pop(x).alias("_var_x"),
+        (F.min(x) < F.max(x)).alias("_varies"),
         F.avg(F.when(point, F.col("avg_price"))).cast("double").alias("mean_price"))
     return per_key.select(
         "sku_key", "n_points",
-        F.when((F.col("n_points") >= 2) & (F.col("_var_x") > 0), F.col("_slope"))
+        F.when((F.col("n_points") >= 2) & F.col("_varies"), F.col("_slope"))
         .alias("elasticity"),
         "mean_price")
 

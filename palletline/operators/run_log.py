@@ -195,16 +195,17 @@ class RunRecorder:
         self.spark.createDataFrame([row], struct_of(RUN_LOG_DDL)).write.mode("append").parquet(
             self.log_path)
 
-    def finish(self) -> None:
-        """Log the whole-job outcome as step 0."""
+    def finish(self, failure: str | None = None) -> None:
+        """Log the whole-job outcome as step 0; ``failure`` says why a job
+        failed although its steps ran."""
         if not self.results:
             return
         start, end = self.results[0].start, self.results[-1].end
-        status = 0 if any(r.status == 0 for r in self.results) else 1
+        status = 0 if failure or any(r.status == 0 for r in self.results) else 1
         total = sum(r.row_count or 0 for r in self.results)
         row = (self.next_id, self.job_name, 0, "(Job outcome)", start, end,
                int((end - start).total_seconds()), total, status,
-               "The job succeeded." if status == 1 else "The job failed.")
+               "The job succeeded." if status == 1 else f"The job failed. {failure or ''}".strip())
         self.next_id += 1
         self.spark.createDataFrame([row], struct_of(RUN_LOG_DDL)).write.mode("append").parquet(
             self.log_path)

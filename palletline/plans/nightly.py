@@ -59,6 +59,18 @@ def nightly_build(spark: SparkSession, feeds: StagedFeeds, wh: Warehouse,
     summary marking the facts 'failed') when any gate check fails.
     """
     recorder = RunRecorder(spark, wh.run_log, MASTER_JOB, _next_execution_id(spark, wh))
+    try:
+        summary = _load(spark, feeds, wh, load_ts, recorder)
+    except Exception as err:
+        recorder.finish(str(err).split("\n")[0])
+        raise
+    recorder.finish()
+    return summary
+
+
+def _load(spark: SparkSession, feeds: StagedFeeds, wh: Warehouse, load_ts: dt.datetime,
+          recorder: RunRecorder) -> DataFrame:
+    """The steps of the load, in order."""
     staged = stage_feeds(spark, feeds, wh, recorder)
     dims: dict[str, DataFrame] = {}
 
@@ -103,7 +115,6 @@ def nightly_build(spark: SparkSession, feeds: StagedFeeds, wh: Warehouse,
         struct_of(SUMMARY_DDL))
     summary_path = wh.path("ops", "last_load_summary")
     summary.write.mode("overwrite").parquet(summary_path)
-    recorder.finish()
     if failed:
         raise QualityGateFailed(f"quality gate failed: {', '.join(sorted(failed))}")
     return spark.read.schema(summary.schema).parquet(summary_path)

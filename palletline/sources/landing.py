@@ -9,9 +9,9 @@ empty field is NULL, never a failure.  Otherwise the line is quarantined
 with the first reason it failed, in column order.
 
 ``ingest_stream`` runs the same parsing as a Structured Streaming job over
-a folder where line records arrive: each micro-batch skips file names that
-were already loaded, appends good rows to demand staging and bad lines to
-the quarantine, and records the file names it loaded.  Outputs are written
+a folder where line records arrive: each micro-batch skips the lines (by
+file name and number) that were already loaded, appends good rows to demand staging and bad lines to
+the quarantine, and records the lines it loaded.  Outputs are written
 per micro-batch id, so a batch that is replayed after a failure rewrites
 its own output instead of duplicating it, and the checkpoint makes a
 restart resume where the last committed batch ended.
@@ -75,13 +75,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _batch_writer(out_root: str):
-    loaded_path = f"{out_root}/loaded_files"
+    loaded_path = f"{out_root}/loaded_lines"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        line = ["file_name", "line_no"]
         try:
             earlier = spark.read.parquet(loaded_path).where(F.col("batch_id") < batch_id)
-            fresh = batch.join(earlier.select("file_name").distinct(), "file_name", "left_anti")
+            fresh = batch.join(earlier.select(*line), line, "left_anti")
         except Exception as err:  # nothing loaded yet
             if "PATH_NOT_FOUND" not in str(err):
                 raise
@@ -90,7 +91,7 @@ def _batch_writer(out_root: str):
         suffix = f"batch_id={batch_id}"
         good_rows(parsed).write.mode("overwrite").parquet(f"{out_root}/demand_stage/{suffix}")
         rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_root}/landing_rejects/{suffix}")
-        (fresh.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id))
+        (fresh.select(*line).distinct().withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{loaded_path}/{suffix}"))
 
     return process
@@ -101,7 +102,8 @@ def ingest_stream(spark: SparkSession, landing_dir: str, out_root: str, checkpoi
     """Load every landing file not yet loaded, then stop (``availableNow``).
 
     Runs again later to pick up newly arrived files; the checkpoint and the
-    loaded-files registry make sure no file is loaded twice."""
+    registry of loaded lines make sure that no line is loaded twice and that
+    a file arriving in parts is loaded whole."""
     source = (spark.readStream.schema(struct_of(LANDING_LINES_DDL))
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     query = (source.writeStream.foreachBatch(_batch_writer(out_root))
