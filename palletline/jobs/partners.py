@@ -49,7 +49,7 @@ def revenue_by_manufacturer(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units and product-pack rows sold per manufacturer, through the
     brand each manufacturer owns; brands with no manufacturer form their own
     group."""
-    facts = Star.read(spark, root).facts(sku_attrs=["brand"]).withColumn(
+    facts = Star.unnumbered(spark, root).facts(sku_attrs=["brand"]).withColumn(
         "_brand", F.upper(strip_ws("brand")))
     # One row per manufacturer; the planner broadcasts it when its size allows.
     makers = read_table(spark, root, "manufacturers").select(

@@ -40,7 +40,7 @@ GROUP BY s.sku, s.pack_type, s.brand, s.category
 
 def regional_performance(spark: SparkSession, root: str) -> DataFrame:
     """Retailers, units, revenue, delivery days, promoted revenue and days by region and channel."""
-    return R.regional_performance(Star.read(spark, root))
+    return R.regional_performance(Star.unnumbered(spark, root))
 
 
 REGIONAL_PERFORMANCE_SQL = star_query("""
@@ -56,7 +56,7 @@ GROUP BY r.us_region, r.channel
 
 def category_trends(spark: SparkSession, root: str) -> DataFrame:
     """Daily units, revenue and SKU count per category over the 30 days before the report date."""
-    return R.category_trends(Star.read(spark, root), REPORT_AS_OF)
+    return R.category_trends(Star.unnumbered(spark, root), REPORT_AS_OF)
 
 
 CATEGORY_TRENDS_SQL = star_query("""
@@ -70,7 +70,7 @@ GROUP BY f.date, s.category
 
 def overview_cards(spark: SparkSession, root: str) -> DataFrame:
     """Headline revenue, units, active product-pack rows and trading days."""
-    return R.overview_cards(Star.read(spark, root))
+    return R.overview_cards(Star.unnumbered(spark, root))
 
 
 OVERVIEW_CARDS_SQL = star_query("""
@@ -82,7 +82,7 @@ FROM facts
 
 def revenue_trend_30d(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue and units from 30 days before the report date on."""
-    return R.revenue_trend(Star.read(spark, root), REPORT_AS_OF, 30)
+    return R.revenue_trend(Star.unnumbered(spark, root), REPORT_AS_OF, 30)
 
 
 REVENUE_TREND_30D_SQL = star_query("""
@@ -107,7 +107,7 @@ JOIN dim_sku s ON s.sku_key = t.sku_key
 
 def revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per channel and each channel's share of all revenue."""
-    return R.revenue_by_channel(Star.read(spark, root))
+    return R.revenue_by_channel(Star.unnumbered(spark, root))
 
 
 REVENUE_BY_CHANNEL_SQL = star_query("""
@@ -121,7 +121,7 @@ FROM (SELECT r.channel, sum(f.revenue) AS total_revenue
 
 def sku_revenue_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Revenue of each category by pack type."""
-    return R.sku_revenue_matrix(Star.read(spark, root))
+    return R.sku_revenue_matrix(Star.unnumbered(spark, root))
 
 
 SKU_REVENUE_MATRIX_SQL = star_query("""
@@ -175,7 +175,7 @@ FROM facts GROUP BY sku_key
 
 def shelf_life_impact(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and units by shelf life."""
-    return R.shelf_life_impact(Star.read(spark, root))
+    return R.shelf_life_impact(Star.unnumbered(spark, root))
 
 
 SHELF_LIFE_IMPACT_SQL = star_query("""
@@ -198,7 +198,7 @@ FROM facts GROUP BY sku_key
 
 def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per retailer region (the retailer's current region)."""
-    return R.revenue_by_region(Star.read(spark, root))
+    return R.revenue_by_region(Star.unnumbered(spark, root))
 
 
 REVENUE_BY_REGION_SQL = star_query("""
@@ -209,7 +209,7 @@ FROM facts f JOIN dim_retailer r ON r.retailer_key = f.retailer_key GROUP BY r.u
 
 def regional_trends_60d(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue per region from 60 days before the report date on."""
-    return R.regional_trends(Star.read(spark, root), REPORT_AS_OF, 60)
+    return R.regional_trends(Star.unnumbered(spark, root), REPORT_AS_OF, 60)
 
 
 REGIONAL_TRENDS_60D_SQL = star_query("""
@@ -221,7 +221,7 @@ WHERE f.date >= DATE '2024-12-15' - INTERVAL 60 DAY GROUP BY f.date, r.us_region
 
 def channel_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Units and revenue per channel."""
-    return R.channel_distribution(Star.read(spark, root))
+    return R.channel_distribution(Star.unnumbered(spark, root))
 
 
 CHANNEL_DISTRIBUTION_SQL = star_query("""
@@ -268,7 +268,7 @@ JOIN dim_retailer r ON r.retailer_key = t.retailer_key
 
 def supply_chain_cards(spark: SparkSession, root: str) -> DataFrame:
     """Delivery days, fulfilment and fill rates and stock, each against its target."""
-    return R.supply_chain_cards(Star.read(spark, root))
+    return R.supply_chain_cards(Star.unnumbered(spark, root))
 
 
 SUPPLY_CHAIN_CARDS_SQL = star_query("""
@@ -287,7 +287,7 @@ FROM (SELECT avg(avg_delivery_days) AS avg_delivery_days,
 
 def pallets_trend(spark: SparkSession, root: str) -> DataFrame:
     """Pallets shipped per day."""
-    return R.pallets_trend(Star.read(spark, root))
+    return R.pallets_trend(Star.unnumbered(spark, root))
 
 
 PALLETS_TREND_SQL = star_query("""
@@ -297,7 +297,7 @@ SELECT date, sum(pallets_shipped) AS total_pallets FROM facts GROUP BY date
 
 def delivery_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per one-day bin of delivery days."""
-    return R.delivery_histogram(Star.read(spark, root), 1.0)
+    return R.delivery_histogram(Star.unnumbered(spark, root), 1.0)
 
 
 DELIVERY_HISTOGRAM_SQL = star_query("""
@@ -308,7 +308,7 @@ FROM facts WHERE avg_delivery_days IS NOT NULL GROUP BY 1
 
 def stock_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Stock summed by category and pack type."""
-    return R.stock_by_category(Star.read(spark, root))
+    return R.stock_by_category(Star.unnumbered(spark, root))
 
 
 STOCK_BY_CATEGORY_SQL = star_query("""

@@ -162,6 +162,10 @@ def merge_dimension(target: DataFrame | None, batch: DataFrame, spec: DimensionS
     return matched_or_old.unionByName(numbered.select(*cols))
 
 
+def with_natural_key(batch: DataFrame, spec: DimensionSpec) -> DataFrame:
+    return batch.select(F.struct(*spec.natural).alias(spec.surrogate), *spec.natural, *spec.attributes, "load_date")
+
+
 def detect_changes(target: DataFrame, batch_states: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Label each key of an accepted batch ``new``, ``changed`` or
     ``unchanged`` against ``target`` (NULL equals NULL, NULL differs from any
@@ -196,12 +200,26 @@ def build_dim_sku(sku_stage: DataFrame, target: DataFrame | None = None) -> Data
     return merge_dimension(target, replay_extracts(states, SKU_SPEC), SKU_SPEC)
 
 
+def current_products(sku_stage: DataFrame) -> DataFrame:
+    """The same rows keyed by their natural key, for reports that show no key:
+    nothing is numbered, so the plan stays lazy and needs no extra job."""
+    states = accepted_states(normalize_sku_stage(sku_stage), SKU_SPEC)
+    return with_natural_key(replay_extracts(states, SKU_SPEC), SKU_SPEC)
+
+
 def build_dim_retailer(retailer_stage: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """The retailer dimension after loading every extract of ``retailer_stage``."""
     states = accepted_states(normalize_retailer_stage(retailer_stage), RETAILER_SPEC)
     return merge_dimension(target, replay_extracts(states, RETAILER_SPEC), RETAILER_SPEC)
 
 
+def current_retailers(retailer_stage: DataFrame) -> DataFrame:
+    """The same rows keyed by their natural key, for reports that show no key:
+    nothing is numbered, so the plan stays lazy and needs no extra job."""
+    states = accepted_states(normalize_retailer_stage(retailer_stage), RETAILER_SPEC)
+    return with_natural_key(replay_extracts(states, RETAILER_SPEC), RETAILER_SPEC)
+
+
 def sku_rejects(sku_stage: DataFrame) -> DataFrame:
     return rejected_rows(normalize_sku_stage(sku_stage), SKU_SPEC)
 

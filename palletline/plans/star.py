@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from palletline.functions.arith import ntz
 
-from palletline.operators.dimensions import build_dim_retailer, build_dim_sku
+from palletline.operators.dimensions import build_dim_retailer, build_dim_sku, current_products, current_retailers
 from palletline.operators.facts import (
     RETAILER_PREFIX,
     SKU_PREFIX,
@@ -53,6 +53,12 @@ class Star:
     def read(cls, spark: SparkSession, root: str) -> Star:
         return cls.from_feeds(StagedFeeds.read(spark, root))
 
+    @classmethod
+    def unnumbered(cls, spark: SparkSession, root: str) -> Star:
+        """The same star with natural keys in place of surrogate ones."""
+        feeds = StagedFeeds.read(spark, root)
+        return cls(feeds.demand, current_products(feeds.sku), current_retailers(feeds.retailer))
+
     def resolved(self, sku_attrs: Sequence[str] = (), retailer_attrs: Sequence[str] = ()
                  ) -> DataFrame:
         return resolve_demand(self.demand, self.dim_sku, self.dim_retailer, sku_attrs,

@@ -14,8 +14,7 @@ from palletline.operators.numbering import ascending_positions, rank_desc, seque
 def test_sequence_number_is_dense_and_ordered(spark):
     keys = [f"k{i:04d}" for i in random.Random(1).sample(range(5000), 700)]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
-    got = sequence_number(df, [F.col("k")], "n", start=11, partitions=7,
-                          single_task_rows=0).toPandas()
+    got = sequence_number(df, [F.col("k")], "n", start=11, partitions=7).toPandas()
     expected = {k: i + 11 for i, k in enumerate(sorted(keys))}
     assert dict(zip(got.k, got.n)) == expected
 
@@ -24,7 +23,7 @@ def test_rank_desc_matches_min_rank_with_ties_and_nulls(spark):
     rng = random.Random(2)
     values = [rng.choice([None, 0, 0, 0, 1, 2, 3, 5, 5, 8]) for _ in range(400)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
-    got = rank_desc(df, "v", "r", partitions=5, single_task_rows=0).toPandas().set_index("id")["r"]
+    got = rank_desc(df, "v", "r", partitions=5).toPandas().set_index("id")["r"]
     s = pd.Series(values, dtype="float64")
     ranks = s.rank(method="min", ascending=False, na_option="bottom").astype(int)
     assert got.sort_index().tolist() == ranks.tolist()
@@ -43,8 +42,7 @@ def test_rank_desc_within_groups_matches_brute_force(spark):
     rows = [(i, rng.choice(["hot"] * 8 + ["a", "b", None]), rng.choice([None, 1, 2, 2, 3, 7]))
             for i in range(600)]
     df = spark.createDataFrame(rows, "id int, g string, v int")
-    got = rank_desc(df, "v", "r", by=["g"], partitions=9,
-                    single_task_rows=0).toPandas().set_index("id")["r"]
+    got = rank_desc(df, "v", "r", by=["g"], partitions=9).toPandas().set_index("id")["r"]
     pdf = pd.DataFrame(rows, columns=["id", "g", "v"]).set_index("id")
     pdf["g"] = pdf["g"].fillna("<null>")
     expected = pdf.groupby("g")["v"].rank(method="min", ascending=False, na_option="bottom")
@@ -69,8 +67,7 @@ def test_small_inputs_take_the_one_task_path_with_the_same_answer(spark):
     rows = [(i, rng.choice(["a", "b", None]), rng.choice([None, 1, 2, 2, 9])) for i in range(300)]
     df = spark.createDataFrame(rows, "id int, g string, v int")
     small = rank_desc(df, "v", "r", by=["g"]).toPandas().sort_values("id")["r"].tolist()
-    wide = rank_desc(df, "v", "r", by=["g"], partitions=4,
-                     single_task_rows=0).toPandas().sort_values("id")["r"].tolist()
+    wide = rank_desc(df, "v", "r", by=["g"], partitions=4).toPandas().sort_values("id")["r"].tolist()
     assert small == wide
     keys = spark.createDataFrame([(f"k{i:03d}",) for i in rng.sample(range(900), 200)], "k string")
     one = sequence_number(keys, [F.col("k")], "n").toPandas().sort_values("k")["n"].tolist()
