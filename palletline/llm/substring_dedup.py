@@ -92,7 +92,8 @@ def _emit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             shared = np.cumsum(shared)
             hashes, start = words.runs(WINDOW_WORDS)
             near = shared[start + PERIOD] > shared[start]
-            ids = np.asarray(part.column("doc_id"))[words.document_of(start[near])]
+            # Rows without an id have no shared anchors, so their 0 is never used.
+            ids = np.asarray(part.column("doc_id").fill_null(0))[words.document_of(start[near])]
             yield _travelling(hashes[near], ids, False)
 
 
@@ -170,6 +171,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     travelling = "hash bigint, doc_id bigint, travels boolean, settled boolean"
     shared = _found(rows.where("doc_id is not null").mapInArrow(_emit_anchors, travelling), True)
-    windows = rows.join(shared, "doc_id").mapInArrow(_emit_windows, travelling)
+    # Both joins keep all rows, so that they read one and the same exchange.
+    windows = rows.join(shared, "doc_id", "left").mapInArrow(_emit_windows, travelling)
     return (rows.join(_found(windows, False), "doc_id", "left")
             .mapInArrow(_cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"))
