@@ -9,12 +9,14 @@ each candidate is confirmed by the exact overlap of the full sets.
 
 Documents with equal sets form one node from the start, so a large group of
 copies costs one comparison.  Inside a bucket every node is first compared with
-a few leaders, those that share most buckets with others and so lie in the
-middle of their group.  Only nodes that the links found have not joined yet are
-then compared with each other, and of those only pairs whose distances to the
-bucket's first leader differ by no more than a link allows (the distance between
-sets obeys the triangle inequality).  Every skipped pair is thus either in one
-component already or sure to be too different.
+a leader, the node that shares most buckets with others and so lies in the
+middle of its group.  Only nodes that the links found have not joined yet are
+then compared with each other, and of those only pairs that two exact bounds
+leave open: their distances to the leader may differ by no more than a link
+allows (the distance between sets obeys the triangle inequality), and so may
+their parities, 1024 bits that each say whether a set has an odd number of
+shingles there (every differing bit takes a differing shingle).  A skipped pair
+is thus either in one component already or sure to be too different.
 
 Odd rows: a document without words (or null text) has no shingles and is linked
 with nothing; one with fewer than five words is a single shingle; repeated ids
@@ -39,7 +41,7 @@ BINS = 128
 # 25 bands of 5 bins: a pair of similarity 0.85 misses every band with
 # probability 4e-7, one of similarity 0.8 with probability 5e-5.
 BANDS, BAND_BINS = 25, 5
-LEADERS, LEADER_PASSES = 8, 2
+PARITY_LONGS = 16
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +112,17 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["key", "doc_id", "n_shingles", "node", "bands"])
 
 
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, the parity of its number of shingles in each of 64 *
+    ``PARITY_LONGS`` hashed places, as bits of one row."""
+    place = mix(hashes ^ np.uint64(0x5A5A5A5A5A5A5A5A)) % np.uint64(64 * PARITY_LONGS)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    bits = np.zeros((len(bounds) - 1) * PARITY_LONGS, dtype=np.uint64)
+    np.bitwise_xor.at(bits, owner * PARITY_LONGS + (place >> np.uint64(6)).astype(np.int64),
+                      np.uint64(1) << (place & np.uint64(63)))
+    return bits.reshape(-1, PARITY_LONGS)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
@@ -117,7 +130,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 part.column("node"),
                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64))),
-            ], names=["node", "shingles"])
+                pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * PARITY_LONGS, pa.int32()),
+                                         pa.array(parities(hashes, bounds).reshape(-1).view(np.int64))),
+            ], names=["node", "shingles", "parity"])
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -137,37 +152,18 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.greatest(a, b).alias("u"), F.least(a, b).alias("v")]
 
 
-def _leader_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Each node of a bucket with the bucket's leaders it isn't joined with yet:
-    the most central node of each of a few hashed parts of the bucket."""
-    part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS))
-    leaders = buckets.groupBy("band", part.alias("part")).agg(F.max(F.struct("weight", "node", "root")).alias("lead"))
-    return (buckets.join(leaders, "band").where("root <> lead.root")
-            .select(*_pair("node", "lead.node")).distinct())
-
-
-def _unsettled(buckets: DataFrame) -> DataFrame:
-    """Buckets whose nodes are not all in one component."""
-    mixed = (buckets.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b"))
-             .where("a <> b").select("band"))
-    return buckets.join(mixed, "band")
-
-
-def _rooted(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    roots = components(links)
-    return (buckets.drop("root").join(roots, "node", "left")
-            .withColumn("root", F.coalesce("root", "node")))
-
-
-def _remaining_pairs(buckets: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a bucket and may be linked."""
-    placed = buckets.join(pivots, "band").select("band", "node", "root", "pivot", *_pair("node", "pivot"))
-    apart = _measured(placed.select("u", "v").distinct(), sets)
-    distance = 1 - F.col("common") / (F.col("sizes") - F.col("common"))
-    placed = saved(placed.join(apart, ["u", "v"]).select("band", "node", "root", distance.alias("distance")), "placed")
-    other = placed.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "distance")])
+def _remaining_pairs(placed: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a bucket and may be linked.
+    ``placed``: nodes by ``band`` with their ``distance`` to its leader."""
+    placed = (placed.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
+    parity = sets.select("node", "parity", F.size("shingles").alias("size"))
+    placed = saved(placed.join(mixed.select("band"), "band").join(parity, "node"), "placed")
+    other = placed.select("band", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "band"])
     near = F.abs(F.col("distance") - F.col("other_distance")) <= 1 - percent / 100 + 1e-9
-    return (placed.join(other, "band").where((F.col("root") < F.col("other_root")) & near)
+    differing = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(PARITY_LONGS))
+    alike = (100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("other_size"))
+    return (placed.join(other, "band").where((F.col("root") < F.col("other_root")) & near & alike)
             .select(*_pair("node", "other_node")).distinct())
 
 
@@ -190,22 +186,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = saved(buckets.join(shared, "band"), "buckets")
     weights = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
-    buckets = saved(buckets.drop("n").join(weights, "node").withColumn("root", F.col("node")), "buckets")
-    pivots = buckets.groupBy("band").agg(F.max(F.struct("weight", "node")).alias("pivot"))
-    pivots = saved(pivots.select("band", F.col("pivot.node").alias("pivot")), "pivots")
+    leaders = (buckets.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("lead"))
+               .select("band", F.col("lead.node").alias("leader")))
+    placed = saved(buckets.join(leaders, "band").select("band", "node", *_pair("node", "leader")), "placed")
 
     # Full sets, only of nodes that share a bucket, from one row of each node.
     wanted = buckets.select("node").distinct().join(nodes.select("node", "key"), "node")
     sets = saved(rows.join(wanted, "key").dropDuplicates(["node"]).select("node", "text")
-                 .mapInArrow(_sets, "node binary, shingles array<bigint>"), "sets")
-
-    links = None
-    for turn in range(LEADER_PASSES):
-        pairs = _leader_pairs(buckets, turn)
-        found = saved(_linked(_measured(pairs, sets), percent), "links")
-        links = found if links is None else links.union(found)
-        buckets = saved(_unsettled(_rooted(buckets, links)), "buckets")
-    found = _linked(_measured(_remaining_pairs(buckets, pivots, sets, percent), sets), percent)
+                 .mapInArrow(_sets, "node binary, shingles array<bigint>, parity array<bigint>"), "sets")
+
+    apart = saved(_measured(placed.select("u", "v").distinct(), sets), "apart")
+    links = _linked(apart, percent)
+    distance = 1 - F.col("common") / (F.col("sizes") - F.col("common"))
+    placed = placed.join(apart, ["u", "v"]).select("band", "node", distance.alias("distance"))
+    found = _linked(_measured(_remaining_pairs(placed, links, sets, percent), sets), percent)
     links = links.union(saved(found, "links"))
 
     rooted = described.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
