@@ -16,7 +16,7 @@ from palletline.operators.quality import QualityGateFailed
 from palletline.operators.reports import price_vs_demand
 from palletline.plans.nightly import nightly_build
 from palletline.plans.star import Star
-from palletline.plans.warehouse import Warehouse, load_dimension
+from palletline.plans.warehouse import Warehouse, archive_facts, load_dimension, reload_months, write_facts
 from palletline.sources.landing import ingest_stream, loaded_rows
 from palletline.sources.tables import StagedFeeds
 
@@ -67,6 +67,29 @@ def test_a_load_without_facts_fails_its_gate_and_says_so_in_the_log(spark, folde
     assert spark.read.parquet(wh.path("quality", "quality_gate")).where("status = 'fail'").count() > 0
 
 
+def test_emptied_months_and_archived_facts_leave_the_fact_table(spark, folder):
+    wh = Warehouse(folder)
+    days = [D(2024, 1, 5), D(2024, 2, 5), D(2024, 2, 20), D(2024, 3, 5)]
+    feeds = StagedFeeds(*frames(spark, [sku_row("A", "Carton")], [retailer_row("R1")],
+                                [demand_row(day, "A", "Carton", "R1") for day in days]))
+    star = Star.from_feeds(feeds)
+    write_facts(star, wh)
+
+    def dates(table):
+        return sorted(r["date"] for r in table.collect())
+
+    for _ in range(2):  # a repeated move changes nothing
+        hot, archive = archive_facts(spark, wh, D(2024, 2, 10))
+        assert (dates(hot), dates(archive)) == (days[2:], days[:2])
+    hot, archive = archive_facts(spark, wh, D(2024, 2, 28))
+    assert (dates(hot), dates(archive)) == (days[3:], days[:3])
+
+    write_facts(star, wh)
+    without = Star(feeds.demand.where("month(date) <> 3"), star.dim_sku, star.dim_retailer)
+    after = reload_months(spark, wh, without, D(2024, 2, 1), D(2024, 3, 31), dt.datetime(2024, 4, 1))
+    assert dates(after) == days[:3]
+
+
 def test_group_and_slice_by_one_column_and_no_slope_for_constant_prices(spark):
     skus = [sku_row(f"S{i}", "Carton", category="Snacks" if i % 2 else "Dairy") for i in range(40)]
     sales = [demand_row(D(2024, 1, 1 + k), f"S{i}", "Carton", "R1", units=3 + k, price=f"{i + 1}.370000")
