@@ -104,65 +104,47 @@ def rank_desc(df: DataFrame, value: str, name: str, by: list[str] | tuple = (),
     return out
 
 
-def ascending_positions(df: DataFrame, value: str, partitions: int | None = None
-                        ) -> DataFrame:
-    """``(value, pos)`` for every row of ``df``, ``pos`` the 0-based position in
-    ascending ``value`` order (for dimension-sized inputs)."""
-    order = [F.col(value).asc()]
-    ranged = _ranged(df.select(value), order, partitions)
-    offsets = _offsets(ranged)
-    within = Window.partitionBy(_PART).orderBy(*order)
-    return (ranged.withColumn("_rn", F.row_number().over(within))
-            .join(F.broadcast(offsets), _PART)
-            .select(value, (F.col(_OFFSET) + F.col("_rn") - 1).alias("pos")))
-
-
 def exact_quantile(df: DataFrame, value: str, q: float, accuracy: int = 100_000) -> DataFrame:
     """One row ``quantile``: the interpolated ``q`` quantile of the non-NULL
     ``value``s (positions ``q × (n − 1)``), NULL when there are none.
 
-    Selection inside an approximate bracket, in three aggregate passes:
-    an approximate quantile summary (relative rank error 1/``accuracy``)
-    gives values ``lo``/``hi`` whose ranks surely enclose the two wanted
-    positions; an exact count of values below ``lo`` fixes the offset; and
-    only the distinct values inside ``[lo, hi]``, with their counts, are
-    ordered.  A value held by a huge number of rows is one row there, so
-    no task ever holds more than about 6 × n / ``accuracy`` distinct values.
+    Selection inside an approximate bracket: an approximate quantile summary
+    (relative rank error 1/``accuracy``) gives values ``lo``/``hi`` around the
+    two wanted positions; one aggregate counts the values below ``lo`` and finds
+    the neighbours just outside the bracket, which matter when there are so few
+    values that the bracket is a single one; and only the distinct values inside
+    ``[lo, hi]``, with their counts, are ordered, range by range.  A value held
+    by a huge number of rows is one row there.
     """
-    x = F.col(value).cast("double")
-    values = df.where(F.col(value).isNotNull()).select(x.alias("_v"))
+    values = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
     margin = 3.0 / accuracy
     bounds = values.agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(q - margin, 0.0), min(q + margin, 1.0)], accuracy)
-        .alias("_b"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    # A small input is bracketed whole (at most 2 × accuracy values).
-    small = F.col("_n") < 2 * accuracy
-    bounds = bounds.select(
-        "_n", F.when(small, F.col("_min")).otherwise(F.col("_b")[0]).alias("_lo"),
-        F.when(small, F.col("_max")).otherwise(F.col("_b")[1]).alias("_hi"))
+        .alias("_b")).select("_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
     tagged = values.crossJoin(F.broadcast(bounds))
-    below = tagged.agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = (tagged.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
-    # Bounded by the bracket: ordered in one small window.
-    cum = inside.withColumn("_upto", F.sum("_c").over(
-        Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
+    outside = tagged.agg(F.count_if(v < lo).alias("_below"), F.max("_n").alias("_n"),
+                         F.max(F.when(v < lo, v)).alias("_before"),
+                         F.min(F.when(v > hi, v)).alias("_after"))
+    inside = _ranged(tagged.where(v.between(lo, hi)).groupBy("_v").agg(F.count(F.lit(1)).alias("_c")),
+                     [v.asc()], None)
+    within = Window.partitionBy(_PART).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     h = F.lit(q) * (F.col("_n") - 1)
     k = F.floor(h).cast("bigint")
-    located = cum.crossJoin(F.broadcast(bounds.crossJoin(below))).select(
-        "_v", "_upto", "_c", "_below", k.alias("_k"), (h - k).alias("_frac"))
-    # The value at 0-based position p is the first whose cumulative count
-    # (offset by the values below the bracket) exceeds p.
-    start = F.col("_below") + F.col("_upto") - F.col("_c")
-    end = F.col("_below") + F.col("_upto")
+    located = (inside.withColumn("_upto", F.sum("_c").over(within))
+               .join(F.broadcast(_offsets(inside, F.col("_c"))), _PART)
+               .crossJoin(F.broadcast(outside))
+               .withColumn("_end", F.col("_below") + F.col(_OFFSET) + F.col("_upto")))
 
     def value_at(p):
-        return F.min(F.when((p >= start) & (p < end), F.col("_v")))
+        """The value at 0-based position ``p``: the one whose run of positions
+        holds it, else the neighbour on that side of the bracket."""
+        here = (p >= F.col("_end") - F.col("_c")) & (p < F.col("_end"))
+        return F.coalesce(F.min(F.when(here, v)),
+                          F.min(F.when(p < F.col("_below"), F.col("_before")).otherwise(F.col("_after"))))
 
-    picked = located.agg(value_at(F.col("_k")).alias("_a"),
-                         value_at(F.col("_k") + 1).alias("_b"), F.max("_frac").alias("_frac"))
+    picked = located.agg(value_at(k).alias("_a"), value_at(k + 1).alias("_b"), F.max(h - k).alias("_frac"))
     result = F.when(F.col("_b").isNull() | (F.col("_frac") == 0), F.col("_a")).otherwise(
         F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a")))
     return picked.select(result.alias("quantile"))

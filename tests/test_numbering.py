@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from palletline.operators.numbering import ascending_positions, rank_desc, sequence_number
+from palletline.operators.numbering import rank_desc, sequence_number
 
 
 def test_sequence_number_is_dense_and_ordered(spark):
@@ -29,14 +30,6 @@ def test_rank_desc_matches_min_rank_with_ties_and_nulls(spark):
     assert got.sort_index().tolist() == ranks.tolist()
 
 
-def test_ascending_positions_cover_every_row(spark):
-    values = [random.Random(3).random() for _ in range(300)]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = ascending_positions(df, "v", partitions=6).toPandas().sort_values("pos")
-    assert got.pos.tolist() == list(range(300))
-    assert got.v.tolist() == sorted(values)
-
-
 def test_rank_desc_within_groups_matches_brute_force(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["hot"] * 8 + ["a", "b", None]), rng.choice([None, 1, 2, 2, 3, 7]))
@@ -62,6 +55,15 @@ def test_exact_quantile_matches_interpolated_percentile(spark):
             assert abs(got - float(np.quantile(values, q))) < 1e-9
 
 
+def test_exact_quantile_of_very_few_values(spark):
+    from palletline.operators.numbering import exact_quantile
+
+    for values in ([], [3.0], [1.0, 2.0], [5.0, 1.0, 9.0], [float(i * i) for i in range(12)]):
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
+        got = exact_quantile(df, "v", 0.9).first()["quantile"]
+        assert got == (pytest.approx(float(np.quantile(values, 0.9))) if values else None)
+
+
 def test_small_inputs_take_the_one_task_path_with_the_same_answer(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "b", None]), rng.choice([None, 1, 2, 2, 9])) for i in range(300)]
