@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from palletline.operators import run_log as O
 from palletline.session import job_root
-from palletline.sources.sinks import write_table
+from palletline.sources.sinks import latest_snapshot_path, new_snapshot_id, write_snapshot, write_table
 from palletline.sources.tables import StagedFeeds, read_table
 
 MONITOR_NOW = dt.datetime(2025, 1, 1, 0, 0)
@@ -141,13 +141,25 @@ WHERE e.step_id = 0 AND ((j.notify_level = 1 AND e.run_status = 1)
 """
 
 
+def _new_log(spark: SparkSession, root: str, entries: DataFrame) -> str:
+    """Store ``entries`` as the run log that later runs read and append to."""
+    base = job_root(spark, root, "monitoring") + "/run_logs"
+    write_snapshot(entries, base, new_snapshot_id(dt.datetime.now(dt.UTC)))
+    return latest_snapshot_path(spark, base)
+
+
+def _log_in_use(spark: SparkSession, root: str) -> str:
+    """Folder of the warehouse run log, which starts as a copy of the history."""
+    stored = latest_snapshot_path(spark, job_root(spark, root, "monitoring") + "/run_logs")
+    return stored or _new_log(spark, root, _log(spark, root))
+
+
 def run_history_retention(spark: SparkSession, root: str) -> DataFrame:
-    """Keep 30 days of run history: rewrite the log without older entries and
-    report kept and purged entries per job."""
-    log = _log(spark, root)
-    kept, _ = O.retention_split(log, MONITOR_NOW, RETENTION_DAYS)
-    write_table(kept, job_root(spark, root, "monitoring") + "/run_log_retained")
-    return O.retention_counts(log, MONITOR_NOW, RETENTION_DAYS)
+    """Keep 30 days of run history: put a run log without older entries in use
+    and report, for the given history, kept and purged entries per job."""
+    kept, _ = O.retention_split(spark.read.parquet(_log_in_use(spark, root)), MONITOR_NOW, RETENTION_DAYS)
+    _new_log(spark, root, kept)
+    return O.retention_counts(_log(spark, root), MONITOR_NOW, RETENTION_DAYS)
 
 
 RUN_HISTORY_RETENTION_SQL = f"""
@@ -163,19 +175,12 @@ FROM {_ENTRIES_SQL} GROUP BY job_name
 def record_run(spark: SparkSession, root: str) -> DataFrame:
     """Stage the three feeds as one logged job and return the run-log rows it appended.
 
-    The warehouse run log starts as a copy of the existing history (made once,
-    when the log does not exist yet); each staging write is then one step whose
-    row count is observed on the write itself, and a whole-job outcome row
-    (step 0) closes the run.
+    Each staging write is one step whose row count is observed on the write
+    itself, and a whole-job outcome row (step 0) closes the run.
     """
     base = job_root(spark, root, "monitoring")
-    log_path = base + "/run_log"
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception as err:  # first run: start the log from the history
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        log = write_table(_log(spark, root), log_path)
+    log_path = _log_in_use(spark, root)
+    log = spark.read.parquet(log_path)
     recorder = O.RunRecorder(spark, log_path, "ETL_01_Stage_Feeds",
                              O.RunRecorder.next_execution_id(log))
     feeds = StagedFeeds.read(spark, root)

@@ -93,8 +93,12 @@ def job_success_rate(jobs: DataFrame, log: DataFrame) -> DataFrame:
         .alias("success_rate_pct"))
 
 
-def recent_failures(log: DataFrame, n: int = 10) -> DataFrame:
-    top = _numbered_top(entries(log.where(F.col("run_status") == 0)), n)
+def recent_failures(log: DataFrame, n: int = 10, since: dt.datetime | None = None) -> DataFrame:
+    """The ``n`` latest failed entries, of those that started at or after ``since``."""
+    failed = log.where(F.col("run_status") == 0)
+    if since is not None:
+        failed = failed.where(F.col("execution_start_time") >= ntz(since))
+    top = _numbered_top(entries(failed), n)
     return top.select("position", "execution_id", "job_name", "step_id", "step_name",
                       "execution_start_time", "message")
 

@@ -68,8 +68,8 @@ def write_snapshot(df: DataFrame, base: str, snapshot_id: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
-    """The newest snapshot under ``base``, or None when there is none.
+def latest_snapshot_path(spark: SparkSession, base: str) -> str | None:
+    """Folder of the newest snapshot under ``base``, or None when there is none.
 
     Snapshot ids sort by load time, so the newest is the greatest id found
     among the table's files."""
@@ -81,7 +81,11 @@ def latest_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
         raise
     ids = sorted({m.group(1) for f in files
                   if (m := re.search(rf"{SNAPSHOT_COLUMN}=([^/]+)/", f))})
-    if not ids:
-        return None
-    return spark.read.parquet(f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={ids[-1]}")
+    return f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={ids[-1]}" if ids else None
+
+
+def latest_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
+    """The newest snapshot under ``base``, or None when there is none."""
+    path = latest_snapshot_path(spark, base)
+    return None if path is None else spark.read.parquet(path)
 

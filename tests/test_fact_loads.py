@@ -103,6 +103,20 @@ def test_record_run_appends_one_row_per_step_and_an_outcome(spark):
     assert second[0]["execution_id"] == first[-1]["execution_id"] + 1
 
 
+def test_retention_purges_the_log_that_later_runs_append_to(spark):
+    from palletline.jobs import run_log as jobs
+
+    recorded = jobs.record_run(spark, ROOT).count()
+    jobs.run_history_retention(spark, ROOT)
+    cutoff = jobs.MONITOR_NOW - dt.timedelta(days=jobs.RETENTION_DAYS)
+    log = spark.read.parquet(jobs._log_in_use(spark, ROOT))
+    assert log.where(F.col("execution_start_time") < F.lit(cutoff)).count() == 0
+    assert log.where(F.col("job_name") == "ETL_01_Stage_Feeds").count() >= recorded
+    before = log.count()
+    assert jobs.record_run(spark, ROOT).count() == recorded
+    assert spark.read.parquet(jobs._log_in_use(spark, ROOT)).count() == before + recorded
+
+
 def test_warehouse_star_prunes_months_for_a_date_range(spark, capsys):
     from palletline.plans.warehouse import WarehouseStar
 
