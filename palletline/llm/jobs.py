@@ -32,7 +32,7 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-identical documents."""
-    return near_dedup.near_duplicates(_table(spark, sf_dir, "documents")).drop("key")
+    return near_dedup.near_duplicates(_table(spark, sf_dir, "documents")).drop("key", "root")
 
 
 def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:

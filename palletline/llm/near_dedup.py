@@ -172,8 +172,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose shingle sets have a similarity of ``percent`` or more.
 
     Returns one row per input row: ``key`` (of id and text, see
-    ``tables.row_key``), ``doc_id``, ``n_shingles``, ``component_id`` (the
-    smallest id reachable over links) and ``kept``.
+    ``tables.row_key``), ``doc_id``, ``n_shingles``, ``root`` (the
+    group's own key, null without words), ``component_id`` (the smallest id
+    reachable over links, which groups can share where ids repeat or are null)
+    and ``kept``.
     """
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).alias("doc_id"),
                        F.col(text_col).alias("text"))
@@ -207,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = (rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least_id")))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least_id"))
     return (rooted.join(smallest, "root", "left")
-            .select("key", "doc_id", "n_shingles", component.alias("component_id"),
+            .select("key", "doc_id", "n_shingles", "root", component.alias("component_id"),
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
@@ -221,7 +223,7 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     key = row_key(id_col, text_col)
     groups = near_duplicates(docs, id_col, text_col, percent)
     with_words = groups.where("kept and n_shingles > 0")
-    kept = (with_words.groupBy("component_id").agg(F.min("key").alias("_row_key"))
+    kept = (with_words.groupBy("root").agg(F.min("key").alias("_row_key"))
             .select("_row_key", F.lit(True).alias("_single")))
     empty = groups.where("n_shingles = 0").select(F.col("key").alias("_row_key"), F.lit(False).alias("_single"))
     stays = docs.withColumn("_row_key", key).join(kept.unionByName(empty.distinct()), "_row_key")

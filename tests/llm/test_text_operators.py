@@ -48,35 +48,43 @@ def shingles(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_near_duplicates_equal_brute_force(docs):
-    rows = [(r["doc_id"], shingles(r["text"])) for r in docs.collect()]
-    root = list(range(len(rows)))
+def linked_groups(sets):
+    """The group of each set, by comparing all pairs."""
+    root = list(range(len(sets)))
 
     def find(i):
         while root[i] != i:
             i = root[i]
         return i
 
-    for i, (_, a) in enumerate(rows):
-        for j, (_, b) in enumerate(rows[:i]):
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 85 * len(a | b):
                 root[find(i)] = find(j)
+    return [find(i) for i in range(len(sets))]
+
+
+def test_near_duplicates_equal_brute_force(docs):
+    rows = [(r["doc_id"], shingles(r["text"])) for r in docs.collect()]
+    group = linked_groups([s for _, s in rows])
     smallest = {}
-    for i, (doc, _) in enumerate(rows):
-        smallest[find(i)] = min((x for x in (smallest.get(find(i)), doc) if x is not None), default=None)
-    want = sorted(((doc, len(s), smallest[find(i)]) for i, (doc, s) in enumerate(rows)), key=str)
+    for g, (doc, _) in zip(group, rows):
+        smallest[g] = min((x for x in (smallest.get(g), doc) if x is not None), default=None)
+    want = sorted(((doc, len(s), smallest[g]) for g, (doc, s) in zip(group, rows)), key=str)
     got = near_duplicates(docs).collect()
     assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got), key=str) == want
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
-def test_one_document_of_each_group_stays(docs):
+def test_one_document_of_each_group_stays(spark, docs):
+    unnamed = [(None, "a first text without an id", 1.0, "s"), (None, "some other words without any id", 1.0, "s")]
+    docs = docs.union(spark.createDataFrame(unnamed, DOCS))
     left = one_of_each_group(docs, percent=85)
     assert left.columns == docs.columns
     texts = [r["text"] for r in left.collect()]
     full = [t for t in texts if words(t)]
-    groups = {r["component_id"] for r in near_duplicates(docs).where("n_shingles > 0").collect()}
-    assert len(full) == len(groups) and len(texts) - len(full) == 3
+    sets = [s for s in (shingles(r["text"]) for r in docs.collect()) if s]
+    assert len(full) == len(set(linked_groups(sets))) and len(texts) - len(full) == 3
 
 
 def test_repeated_passages_equal_brute_force(docs):
