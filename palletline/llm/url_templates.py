@@ -1,8 +1,8 @@
 """Web pages judged by their address: host rules and a tree of path templates.
 
 Each host's paths form a tree of segments.  Level by level, a segment that only
-few of its siblings' pages use is a variable part and becomes a wildcard;
-branches whose shares of bad pages do not differ statistically are merged; and
+a few pages use is a variable part and becomes a wildcard; branches whose shares
+of bad pages do not differ statistically are merged; and
 the finished templates are judged by the smoothed share of labelled pages under
 them that are good.  Everything is counted by grouping, so a host with a third
 of all pages is no heavier for any one task.
@@ -22,11 +22,13 @@ from palletline.llm.tables import saved
 
 # Path segments with a level of their own; what follows counts as one segment.
 LEVELS = 3
-# A segment is kept by name if this share of the pages beside it use it.
-NAMED_SHARE, NAMED_PAGES = 0.02, 5
+# A segment is kept by name if so many pages use it, however many are beside it.
+NAMED_PAGES = 5
 # Neighbouring branches merge while their shares differ by less than so many
 # standard errors.
 MERGE_Z = 1.96
+# Segments are sorted by their share of good pages into so many bins.
+BINS = 20
 # Templates are smoothed with so many pages of average quality, and rejected
 # below this purity.
 PRIOR_PAGES, LEAST_PURITY = 10.0, 0.5
@@ -61,27 +63,53 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return (F.coalesce(F.translate(host, upper, upper.lower()), F.lit("")), F.coalesce(path, F.lit("")))
 
 
+def _surprise(good: Column, labelled: Column, average: Column) -> Column:
+    """Log-likelihood ratio of a segment's own share of good pages against the
+    average: a share as far off arises by chance with at most exp(-surprise)."""
+    def part(count: Column, expected: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / (labelled * expected))).otherwise(0.0)
+    return part(good, average) + part(labelled - good, 1 - average)
+
+
 def _next_level(pages: DataFrame, level: int) -> DataFrame:
     """Extend each page's ``template`` by its segment of this level, named,
-    merged with similar siblings, or as a wildcard."""
+    merged with similar siblings, or as a wildcard.
+
+    A segment whose share of good pages differs from the average beside it goes
+    into the bin of its own share, any other into the bin of the average.  The
+    difference must be larger the more segments there are, or the chance finds
+    among many small ones would add up to a branch that looks bad.
+    """
     here = pages.where(F.size("segments") > level).withColumn("segment", F.col("segments")[level])
     counted = here.groupBy("template", "segment").agg(
         F.count("*").alias("n"), F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
-    beside = counted.groupBy("template").agg(F.sum("n").alias("all"))
-    named = (counted.join(beside, "template")
-             .where((F.col("n") >= NAMED_PAGES) & (F.col("n") >= NAMED_SHARE * F.col("all"))))
-    # At most 1 / NAMED_SHARE segments of a template have a name, so the
-    # windows below see a bounded number of rows per template.
-    by_share = Window.partitionBy("template").orderBy("share", "segment")
-    share = (F.col("good") + 1) / (F.col("labelled") + 2)
-    before = {c: F.lag(c).over(by_share) for c in ("good", "labelled", "share")}
+    supported = F.col("n") >= NAMED_PAGES
+    beside = counted.groupBy("template").agg(
+        ((F.sum("good") + 1) / (F.sum("labelled") + 2)).alias("average"), F.count_if(supported).alias("segments"))
+    differs = (_surprise(F.col("good"), F.col("labelled"), F.col("average"))
+               > MERGE_Z ** 2 / 2 + F.log("segments"))
+    share = F.when(differs, F.col("good") / F.col("labelled")).otherwise(F.col("average"))
+    binned = saved(counted.where(supported).join(beside, "template")
+                   .withColumn("bin", F.floor(share * BINS)), "segments")
+
+    # A template has at most BINS + 1 bins, so the windows below see a bounded
+    # number of rows per template.
+    bins = binned.groupBy("template", "bin").agg(
+        F.sum("labelled").alias("labelled"), F.sum("good").alias("good"),
+        F.min("segment").alias("first"), F.count("*").alias("size"))
+    by_bin = Window.partitionBy("template").orderBy("bin")
+    before = {c: F.lag(c).over(by_bin) for c in ("good", "labelled")}
+    shares = [(g + 1) / (n + 2) for g, n in ((F.col("good"), F.col("labelled")), (before["good"], before["labelled"]))]
     pooled = (F.col("good") + before["good"] + 1) / (F.col("labelled") + before["labelled"] + 2)
     error = F.sqrt(pooled * (1 - pooled) * (1 / (F.col("labelled") + 1) + 1 / (before["labelled"] + 1)))
-    differs = F.coalesce(F.col("share") - before["share"] > MERGE_Z * error, F.lit(True)).cast("int")
-    grouped = (named.withColumn("share", share).withColumn("differs", differs)
-               .withColumn("branch", F.sum("differs").over(by_share)))
-    names = F.array_join(F.array_sort(F.collect_list("segment").over(Window.partitionBy("template", "branch"))), "|")
-    named = saved(grouped.select("template", "segment", names.alias("name")), "segments")
+    apart = F.coalesce(F.abs(shares[0] - shares[1]) > MERGE_Z * error, F.lit(True)).cast("int")
+    branch = Window.partitionBy("template", "branch")
+    first, size = F.min("first").over(branch), F.sum("size").over(branch)
+    # A branch is called by its first segment and the number of others.
+    name = F.when(size == 1, first).otherwise(F.concat(first, F.lit("|+"), size - 1))
+    branches = (bins.withColumn("apart", apart).withColumn("branch", F.sum("apart").over(by_bin))
+                .select("template", "bin", name.alias("name")))
+    named = binned.join(branches, ["template", "bin"]).select("template", "segment", "name")
     last = pages.withColumn("segment", F.get("segments", F.lit(level)))
     return (last.join(named, ["template", "segment"], "left")
             .withColumn("template", F.when(F.col("segment").isNull(), F.col("template"))

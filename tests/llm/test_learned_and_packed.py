@@ -126,3 +126,17 @@ def test_addresses(spark):
     assert (got[1]["verdict"], got[101]["verdict"]) == ("block", "allow") and got[1]["host"] == "bad.example.com"
     assert [got[i]["rule"] for i in range(300, 306)] == ["net/", "example.net/en/", None, None, "org/fr/", None]
     assert (got[302]["host"], got[303]["path"], got[300]["path"]) == ("", "", "/x")
+
+
+def verdicts(spark, addresses, bad):
+    """Verdict by address; every second page has a label."""
+    pages = spark.createDataFrame(list(enumerate(addresses)), "page_id bigint, url string")
+    labels = [(i, int(not bad(a)), 0) for i, a in enumerate(addresses) if i % 2]
+    judged = judge_pages(pages, spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int"))
+    return {addresses[r["page_id"]]: r["verdict"] for r in judged.collect()}
+
+
+def test_a_bad_section_among_many_is_named(spark):
+    addresses = [f"http://big.example/section{s}/{i}" for s in range(80) for i in range(40)]
+    got = verdicts(spark, addresses, lambda a: "/section7/" in a)
+    assert all((v == "block") == ("/section7/" in a) for a, v in got.items())
