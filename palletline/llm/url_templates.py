@@ -2,10 +2,11 @@
 
 Each host's paths form a tree of segments.  Level by level, a segment that only
 a few pages use is a variable part and becomes a wildcard; branches whose shares
-of bad pages do not differ statistically are merged; and
-the finished templates are judged by the smoothed share of labelled pages under
-them that are good.  Everything is counted by grouping, so a host with a third
-of all pages is no heavier for any one task.
+of bad pages do not differ statistically are merged.  A template grows as long
+as its pages have further segments and are both good and bad.  Finished
+templates are judged by the smoothed share of labelled pages under them that are
+good.  Everything is counted by grouping, so a host with a third of all pages is
+no heavier for any one task.
 
 Odd rows: a null address, or one without ``://``, has an empty host and path and
 is judged with the others of that kind.  Pages without labels follow the average.
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 
 from palletline.llm.tables import saved
 
-# Path segments with a level of their own; what follows counts as one segment.
-LEVELS = 3
 # A segment is kept by name if so many pages use it, however many are beside it.
 NAMED_PAGES = 5
 # Neighbouring branches merge while their shares differ by less than so many
@@ -71,16 +70,25 @@ def _surprise(good: Column, labelled: Column, average: Column) -> Column:
     return part(good, average) + part(labelled - good, 1 - average)
 
 
-def _next_level(pages: DataFrame, level: int) -> DataFrame:
+def _next_level(pages: DataFrame, level: int) -> DataFrame | None:
     """Extend each page's ``template`` by its segment of this level, named,
-    merged with similar siblings, or as a wildcard.
+    merged with similar siblings, or as a wildcard.  Templates that no further
+    segment can split stay as they are; None if all are such.
 
     A segment whose share of good pages differs from the average beside it goes
     into the bin of its own share, any other into the bin of the average.  The
     difference must be larger the more segments there are, or the chance finds
     among many small ones would add up to a branch that looks bad.
     """
-    here = pages.where(F.size("segments") > level).withColumn("segment", F.col("segments")[level])
+    # With fewer longer paths no segment gets a name, and with labels of one kind
+    # no part differs, so such a template is finished for all later levels.
+    further = F.size("segments") > level
+    mixed = (F.sum("good") > 0) & (F.sum("good") < F.sum("labelled"))
+    growing = saved(pages.groupBy("template").agg(((F.count_if(further) >= NAMED_PAGES) & mixed).alias("grows"))
+                    .where("grows"), "templates")
+    if growing.isEmpty():
+        return None
+    here = pages.where(further).withColumn("segment", F.col("segments")[level])
     counted = here.groupBy("template", "segment").agg(
         F.count("*").alias("n"), F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
     supported = F.col("n") >= NAMED_PAGES
@@ -89,7 +97,7 @@ def _next_level(pages: DataFrame, level: int) -> DataFrame:
     differs = (_surprise(F.col("good"), F.col("labelled"), F.col("average"))
                > MERGE_Z ** 2 / 2 + F.log("segments"))
     share = F.when(differs, F.col("good") / F.col("labelled")).otherwise(F.col("average"))
-    binned = saved(counted.where(supported).join(beside, "template")
+    binned = saved(counted.where(supported).join(beside, "template").join(growing, "template", "left_semi")
                    .withColumn("bin", F.floor(share * BINS)), "segments")
 
     # A template has at most BINS + 1 bins, so the windows below see a bounded
@@ -111,10 +119,11 @@ def _next_level(pages: DataFrame, level: int) -> DataFrame:
                 .select("template", "bin", name.alias("name")))
     named = binned.join(branches, ["template", "bin"]).select("template", "segment", "name")
     last = pages.withColumn("segment", F.get("segments", F.lit(level)))
-    return (last.join(named, ["template", "segment"], "left")
-            .withColumn("template", F.when(F.col("segment").isNull(), F.col("template"))
-                        .otherwise(F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))))
-            .drop("segment", "name"))
+    longer = F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))
+    return (last.join(growing, "template", "left").join(named, ["template", "segment"], "left")
+            .withColumn("template", F.when(F.col("grows") & F.col("segment").isNotNull(), longer)
+                        .otherwise(F.col("template")))
+            .drop("segment", "name", "grows"))
 
 
 def judge_pages(pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -129,15 +138,14 @@ def judge_pages(pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] = R
     good = ((F.coalesce("quality", F.lit(1)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")
     marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("page_id")).agg(F.min(good).alias("good"))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    cut = F.when(F.size("all") <= LEVELS, F.col("all")).otherwise(
-        F.concat(F.slice("all", 1, LEVELS - 1), F.array(F.array_join(F.slice(F.col("all"), F.lit(LEVELS), F.size("all")), "/"))))
     tree = (pages.select("page_id", host.alias("host"), path.alias("path")).join(marks, "page_id", "left")
-            .withColumn("all", segments).withColumn("segments", cut).drop("all")
+            .withColumn("segments", segments)
             .withColumn("labelled", F.col("good").isNotNull().cast("int"))
             .withColumn("good", F.coalesce("good", F.lit(0))).withColumn("template", F.col("host")))
     tree = saved(tree, "pages")
-    for level in range(LEVELS):
-        tree = saved(_next_level(tree, level), "pages")
+    level = 0
+    while (longer := _next_level(tree, level)) is not None:
+        tree, level = saved(longer, "pages"), level + 1
 
     average = tree.agg(((F.sum("good") + 1) / (F.sum("labelled") + 1)).alias("average"))
     purity = (tree.groupBy("template").agg(F.sum("good").alias("g"), F.sum("labelled").alias("n"))

@@ -140,3 +140,11 @@ def test_a_bad_section_among_many_is_named(spark):
     addresses = [f"http://big.example/section{s}/{i}" for s in range(80) for i in range(40)]
     got = verdicts(spark, addresses, lambda a: "/section7/" in a)
     assert all((v == "block") == ("/section7/" in a) for a, v in got.items())
+
+
+def test_a_bad_branch_deep_in_the_path_is_named(spark):
+    addresses = [f"http://deep.example/en/2024/{s}/{i}/page{i}" for s in ("news", "sport", "spam") for i in range(40)]
+    addresses += [f"http://deep.example/en/2024/a/b/{s}/{i}" for s in ("fine", "junk") for i in range(40)]
+    addresses += [f"http://short.example/list{end}{i}" for end in ("?spam/", "/") for i in range(40)]
+    got = verdicts(spark, addresses, lambda a: "/spam/" in a or "/junk/" in a)
+    assert all((v == "block") == ("/spam/" in a or "/junk/" in a) for a, v in got.items())
