@@ -77,12 +77,14 @@ def scan(query: np.ndarray, turned_query: np.ndarray, vectors: np.ndarray, turne
     alive = np.arange(len(ids))
     first = ((vectors[:4 * neighbours] - query) ** 2).sum(axis=1)
     bound = np.partition(first, neighbours - 1)[neighbours - 1] if len(first) >= neighbours else np.inf
+    # Turned copies of one vector may differ by rounding, in proportion to its norm.
+    slack = 1e-12 * ((query ** 2).sum() + bound)
     partial = np.zeros(len(ids))
     for begin in range(0, width, COLUMNS):
         end = min(begin + COLUMNS, width)
         partial = partial + ((turned[alive, begin:end] - turned_query[begin:end]) ** 2).sum(axis=1)
-        limit = bound * end / width * (1 + DOUBT / np.sqrt(end)) ** 2 if end < width else bound * (1 + 1e-9) + 1e-12
-        near = partial <= limit
+        limit = bound * end / width * (1 + DOUBT / np.sqrt(end)) ** 2 if end < width else bound * (1 + 1e-9)
+        near = partial <= limit + slack
         alive, partial = alive[near], partial[near]
     score = np.sqrt(((vectors[alive] - query) ** 2).sum(axis=1))
     best = np.lexsort((ids[alive], score))[:neighbours]

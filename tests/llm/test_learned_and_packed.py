@@ -61,6 +61,15 @@ def test_neighbours_reach_brute_force(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_one_query_finds_the_copies_of_its_vector(spark):
+    vectors = np.random.default_rng(6).standard_normal((300, 128))
+    vectors[:200] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = nearest_neighbours(table, table.where("vec_id = 7")).collect()
+    assert [(r["vec_id"], r["score"]) for r in sorted(got, key=lambda r: r["rank"])] == [
+        (i, 0.0) for i in range(11) if i != 7]
+
+
 @needs_tokenizer
 def test_word_by_word_encoding_equals_the_tokenizer():
     encode, rng = Encoder(TOKENIZER), random.Random(3)
