@@ -67,9 +67,16 @@ class _Notice:
 
     def matches(self, text: str) -> Iterator[tuple[int, int, int]]:
         """Start, end and number of edits of each match."""
-        for begin, end in self.regions(text):
-            for m in self.pattern.finditer(text, begin, min(end, len(text))):
+        stretches = [(begin, min(end, len(text))) for begin, end in self.regions(text)]
+        while stretches:
+            begin, end = stretches.pop()
+            if end - begin < self.size - self.errors:
+                continue
+            # The best match of a stretch comes first; others may stand on both sides.
+            m = self.pattern.search(text, begin, end)
+            if m:
                 yield m.start(), m.end(), sum(m.fuzzy_counts)
+                stretches += [(begin, m.start()), (m.end(), end)]
 
 
 def scan_text(text: str | None, notices: list[_Notice]) -> tuple[int, list[dict]]:

@@ -129,11 +129,13 @@ def test_boilerplate_lines_are_judged_by_site(spark):
 
 def test_notices_with_errors_and_exact_phrases(spark):
     rows = [(1, "x All rights reserved. All Rights Reserved"), (2, "Relased under teh MIT license"),
-            (3, "all the rights of spring"), (4, None)]
+            (3, "all the rights of spring"), (4, None),
+            (5, "Relased undr the MIT license. Released under the MIT license")]
     got = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert sorted(m["first_word"] for m in got[1]["matches"] if m["exact_phrase"]) == [1, 4]
     assert {m["label"] for m in got[2]["matches"]} == {"mit"} and got[2]["matches"][0]["errors"] > 0
     assert not got[3]["matches"] and got[4]["n_words"] == 0
+    assert sorted((m["first_word"], m["errors"]) for m in got[5]["matches"]) == [(0, 2), (5, 0)]
 
 
 @pytest.mark.parametrize("operator", [near_duplicates, one_of_each_group, remove_repeated_passages, scan_licenses])
