@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palletline.llm import decontamination, license_scan, line_dedup, near_dedup, packing
-from palletline.llm import substring_dedup, toxicity, url_templates, vector_search
+from palletline.llm import repeat_removal, substring_dedup, toxicity, url_templates, vector_search
 from palletline.sources.tables import table_path
 
 
@@ -81,3 +81,9 @@ def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_max(F.transform(exact, lambda m: m["first_word"])).alias("last_word"),
         labels(exact).alias("base_labels"), labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["similarity"])), F.lit(0.0)).alias("score"))
+
+
+def remove_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without byte runs that stand earlier in the corpus, as digests."""
+    return (repeat_removal.remove_repeated_bytes(_table(spark, sf_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palletline.llm.words import hash_words, mix, slices
+from palletline.llm.words import hash_words, in_rows, mix, row_values, slices
 
 WINDOW_WORDS = 13
 PERIOD, COVER = 7, (0, 1, 3)
@@ -68,27 +68,13 @@ def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield _travelling(hashes, np.asarray(part.column("doc_id"))[owner], True)
 
 
-def _pairs(lists: pa.Array) -> np.ndarray:
-    """One value per (row, hash) of a list column, to test membership by row."""
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    sizes = np.diff(np.asarray(lists.offsets))
-    if lists.null_count:
-        sizes = np.where(np.asarray(lists.is_null()), 0, sizes)
-    rows = np.repeat(np.arange(len(lists), dtype=np.uint64), sizes)
-    return np.asarray(lists.flatten()).view(np.uint64) ^ mix(rows + np.uint64(1))
-
-
-def _of_rows(hashes: np.ndarray, owner: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return np.isin(hashes ^ mix(owner.astype(np.uint64) + np.uint64(1)), wanted)
-
-
 def _emit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Extend shared anchors: every window that holds one."""
     for batch in batches:
         for part in slices(batch, "text"):
             words, anchors, at, owner = _anchors(part.column("text"))
             shared = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-            shared[at[_of_rows(anchors, owner, _pairs(part.column("hashes")))] + 1] = 1
+            shared[at[in_rows(anchors, owner, row_values(part.column("hashes")))] + 1] = 1
             shared = np.cumsum(shared)
             hashes, start = words.runs(WINDOW_WORDS)
             near = shared[start + PERIOD] > shared[start]
@@ -142,7 +128,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = part.column("text")
             words = hash_words(texts)
             hashes, start = words.runs(WINDOW_WORDS)
-            gone = start[_of_rows(hashes, words.document_of(start), _pairs(part.column("hashes")))]
+            gone = start[in_rows(hashes, words.document_of(start), row_values(part.column("hashes")))]
             depth = np.zeros(len(words.hashes) + WINDOW_WORDS + 1, dtype=np.int64)
             np.add.at(depth, gone, 1)
             np.add.at(depth, gone + WINDOW_WORDS, -1)

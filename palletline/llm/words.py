@@ -69,17 +69,39 @@ class Words:
         return np.searchsorted(self.bounds, at, side="right") - 1
 
 
-def hash_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
-    """Hash the words of each text, its bytes first mapped through ``table``;
-    null texts have none."""
+def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All UTF-8 bytes of the texts, and where each text begins (with the end of
+    the last one); null texts have none."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offset_buffer, data_buffer = texts.buffers()
+    if len(texts) == 0 or not data_buffer:
+        return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if len(texts) == 0 or offsets[-1] == offsets[0]:
+    return np.frombuffer(data_buffer, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def row_values(values: pa.Array | np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """One value per (row, hash), to test membership row by row: of hashes with
+    their rows, or of a list column."""
+    if rows is None:
+        values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+        sizes = np.asarray(pc.list_value_length(values).fill_null(0))
+        rows = np.repeat(np.arange(len(values)), sizes)
+        values = np.asarray(values.flatten()).view(np.uint64)
+    return values ^ mix(rows.astype(np.uint64) + np.uint64(1))
+
+
+def in_rows(hashes: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.isin(row_values(hashes, rows), wanted)
+
+
+def hash_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
+    """Hash the words of each text, its bytes first mapped through ``table``;
+    null texts have none."""
+    data, offsets = joined(texts)
+    if not len(data):
         none = np.empty(0, np.int64)
-        return Words(none.view(np.uint64), np.zeros(len(texts) + 1, np.int64), none.view(np.uint8), none, none)
-    data = np.frombuffer(data_buffer, np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+        return Words(none.view(np.uint64), offsets, none.view(np.uint8), none, none)
     if table is not None:
         data = table[data]
     solid = ~_BLANK[data]
