@@ -56,7 +56,8 @@ def test_repeated_bytes_equal_brute_force(spark):
 
 
 def test_rows_without_an_id_or_with_a_shared_one(spark):
-    text = "".join(random.Random(1).choice("abcdef") for _ in range(300))
+    rng = random.Random(1)
+    text = "".join(rng.choice("abcdef") for _ in range(300))
     rows = [(None, text), (None, text), (5, text), (5, text), (5, "other " * 3), (9, "x" + text)]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], DOCS)
     removed = sorted((r["doc_id"] or 0, r["n_removed"]) for r in remove_repeated_bytes(docs).collect())
