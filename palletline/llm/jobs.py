@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palletline.llm import decontamination, license_scan, line_dedup, near_dedup, packing
+from palletline.llm import decontamination, divergence, license_scan, line_dedup, near_dedup, packing
 from palletline.llm import repeat_removal, substring_dedup, toxicity, url_templates, vector_search
 from palletline.sources.tables import table_path
 
@@ -87,3 +87,8 @@ def remove_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without byte runs that stand earlier in the corpus, as digests."""
     return (repeat_removal.remove_repeated_bytes(_table(spark, sf_dir, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def audit_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the word use of each source lies from others, and its telling words."""
+    return divergence.source_divergence(_table(spark, sf_dir, "documents"))
