@@ -17,9 +17,11 @@ equivalent to a set computation, which is how it runs here:
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palletline.functions.normalize import (
@@ -135,7 +137,9 @@ def merge_dimension(target: DataFrame | None, batch: DataFrame, spec: DimensionS
 
     ``batch`` has the natural key, attributes, ``load_date`` and
     ``first_load``.  Existing keys never change; new keys continue from the
-    current maximum in order of first load time, then natural key.
+    current maximum in order of first load time, then natural key.  A stored row
+    only gives way to a later load, so an extract that arrives late adds the keys
+    that are missing and leaves newer values alone.
     """
     cols = [spec.surrogate, *spec.natural, *spec.attributes, "load_date"]
     if target is None:
@@ -144,15 +148,15 @@ def merge_dimension(target: DataFrame | None, batch: DataFrame, spec: DimensionS
         return numbered.select(*cols)
 
     t = target.select(*cols)
+    newer = F.coalesce(F.col("b.load_date") > F.col("t.load_date"), F.lit(False))
     matched_or_old = (
         t.alias("t").join(batch.alias("b"), list(spec.natural), "left")
         .select(
             F.col(f"t.{spec.surrogate}"),
             *[F.col(k) for k in spec.natural],
-            # a batch row, when present, replaces every attribute, NULLs included
-            *[F.when(F.col("b.load_date").isNotNull(), F.col(f"b.{a}"))
-              .otherwise(F.col(f"t.{a}")).alias(a) for a in spec.attributes],
-            F.coalesce(F.col("b.load_date"), F.col("t.load_date")).alias("load_date")))
+            # a newer row replaces every attribute, NULLs included
+            *[F.when(newer, F.col(f"b.{a}")).otherwise(F.col(f"t.{a}")).alias(a) for a in spec.attributes],
+            F.when(newer, F.col("b.load_date")).otherwise(F.col("t.load_date")).alias("load_date")))
     new_rows = batch.join(t.select(*spec.natural), list(spec.natural), "left_anti")
     start = t.agg(F.coalesce(F.max(spec.surrogate), F.lit(0)).alias("_max"))
     numbered = sequence_number(
@@ -162,6 +166,33 @@ def merge_dimension(target: DataFrame | None, batch: DataFrame, spec: DimensionS
     return matched_or_old.unionByName(numbered.select(*cols))
 
 
+def version_history(states: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Every accepted state of a key with the days on which it held: from its
+    extract's date (``valid_from``) to the day before the key's next state
+    (``valid_to``, NULL for the current one)."""
+    later = Window.partitionBy(*spec.natural).orderBy("file_date")
+    return states.select(*spec.natural, "attrs", F.col("file_date").alias("valid_from"),
+                         F.date_sub(F.lead("file_date").over(later), 1).alias("valid_to"))
+
+
+def states_on(days: Sequence[dt.date], states: DataFrame, target: DataFrame | None, keys: DataFrame,
+              spec: DimensionSpec) -> DataFrame:
+    """The dimension as it stood on each of some days (column ``day``), from the
+    stored dimension before those days and the states accepted since.  ``keys``
+    gives the surrogate key of every natural key."""
+    if target is not None:
+        # A stored row stands after older states of its key, and instead of a repeated one.
+        stored = target.select(F.col("load_date").cast("date").alias("file_date"), *spec.natural,
+                               _attrs(spec).alias("attrs"))
+        states = states.join(stored.select("file_date", *spec.natural), ["file_date", *spec.natural],
+                             "left_anti").unionByName(stored)
+    held = version_history(states, spec).withColumn("day", F.explode(F.array(*[F.lit(day) for day in days]))).where(
+        (F.col("day") >= F.col("valid_from")) & (F.col("day") <= F.coalesce("valid_to", "day")))
+    return held.join(keys.select(spec.surrogate, *spec.natural), list(spec.natural)).select(
+        "day", spec.surrogate, *spec.natural, *[F.col("attrs")[a].alias(a) for a in spec.attributes],
+        load_time(F.col("valid_from")).alias("load_date"))
+
+
 def with_natural_key(batch: DataFrame, spec: DimensionSpec) -> DataFrame:
     return batch.select(F.struct(*spec.natural).alias(spec.surrogate), *spec.natural, *spec.attributes, "load_date")
 

@@ -95,8 +95,9 @@ def rejected_lines(resolved: DataFrame) -> DataFrame:
             .select(*DEMAND_STAGE_COLUMNS, reject_reason().alias("reason")))
 
 
-def with_fact_keys(facts: DataFrame, load_ts: Column, key_offset: Column | int = 0) -> DataFrame:
-    """Add ``fact_key`` and ``load_date`` to resolved facts.
+def with_fact_keys(facts: DataFrame, load_ts: Column, key_offset: Column | int = 0,
+                   extra: Sequence[str] = ()) -> DataFrame:
+    """Add ``fact_key`` and ``load_date`` to resolved facts; ``extra`` columns stay.
 
     ``fact_key`` comes from ``monotonically_increasing_id`` on the resolved
     rows: unique, assigned without a shuffle, and shifted by ``key_offset``
@@ -106,4 +107,4 @@ def with_fact_keys(facts: DataFrame, load_ts: Column, key_offset: Column | int =
     return facts.select(
         (F.monotonically_increasing_id() + offset).cast("bigint").alias("fact_key"),
         "date", "sku_key", "retailer_key", *FACT_VALUES,
-        load_ts.cast("timestamp_ntz").alias("load_date"))
+        load_ts.cast("timestamp_ntz").alias("load_date"), *extra)

@@ -25,7 +25,7 @@ MASTER_JOB = "ETL_00_Master_Nightly"
 SUMMARY_DDL = "table_name STRING, row_count BIGINT, status STRING"
 
 
-def _next_execution_id(spark: SparkSession, wh: Warehouse) -> int:
+def next_execution_id(spark: SparkSession, wh: Warehouse) -> int:
     try:
         log = spark.read.schema(struct_of(RUN_LOG_DDL)).parquet(wh.run_log)
     except Exception as err:  # no run log yet: the first load starts at 1
@@ -58,7 +58,7 @@ def nightly_build(spark: SparkSession, feeds: StagedFeeds, wh: Warehouse,
     Raises ``QualityGateFailed`` after writing the gate result (and a
     summary marking the facts 'failed') when any gate check fails.
     """
-    recorder = RunRecorder(spark, wh.run_log, MASTER_JOB, _next_execution_id(spark, wh))
+    recorder = RunRecorder(spark, wh.run_log, MASTER_JOB, next_execution_id(spark, wh))
     try:
         summary = _load(spark, feeds, wh, load_ts, recorder)
     except Exception as err:

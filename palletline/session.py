@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -74,9 +75,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def input_label(path: str) -> str:
-    """Short, path-safe label for an input folder, used to keep outputs apart."""
-    name = os.path.basename(os.path.normpath(path)) or "input"
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", name)
+    """Path-safe label for an input folder, used to keep outputs apart: its name and
+    a digest of the whole path, as folders in different places may share a name."""
+    name = os.path.basename(path.rstrip("/")) or "input"
+    digest = hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:12]
+    return f"{re.sub(r'[^A-Za-z0-9_.-]', '_', name)}-{digest}"
 
 
 def job_root(spark: SparkSession, source_dir: str, job: str) -> str:
