@@ -16,6 +16,7 @@ from palletline.sources.sinks import latest_snapshot_path, new_snapshot_id, writ
 from palletline.sources.tables import StagedFeeds, read_table
 
 MONITOR_NOW = dt.datetime(2025, 1, 1, 0, 0)
+FAILURES_SINCE = dt.datetime(2024, 12, 1)
 JOB_PREFIX = "ETL_"
 RETENTION_DAYS = 30
 
@@ -33,6 +34,20 @@ _STATUS_SQL = ("CASE {c} WHEN 0 THEN 'Failed' WHEN 1 THEN 'Succeeded' WHEN 2 THE
 _ENTRIES_SQL = "(SELECT DISTINCT * FROM run_history)"
 
 
+def failures_since(spark: SparkSession, root: str) -> DataFrame:
+    """Every failed step since the review date and when the same step next succeeded."""
+    return O.failures_since(_log(spark, root), FAILURES_SINCE)
+
+
+FAILURES_SINCE_SQL = f"""
+WITH e AS {_ENTRIES_SQL}
+SELECT execution_id, job_name, step_id, step_name, execution_start_time, message,
+       (SELECT min(s.execution_start_time) FROM e s WHERE s.run_status = 1 AND s.job_name = f.job_name
+          AND s.step_id = f.step_id AND s.execution_start_time > f.execution_start_time) AS next_success_time
+FROM e f WHERE run_status = 0 AND execution_start_time >= TIMESTAMP '2024-12-01'
+"""
+
+
 def last_run_status(spark: SparkSession, root: str) -> DataFrame:
     """Latest whole-job outcome of every load job and seconds since it ended."""
     return O.last_run_status(_jobs(spark, root), _log(spark, root), MONITOR_NOW, JOB_PREFIX)

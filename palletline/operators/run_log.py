@@ -103,6 +103,27 @@ def recent_failures(log: DataFrame, n: int = 10, since: dt.datetime | None = Non
                       "execution_start_time", "message")
 
 
+def failures_since(log: DataFrame, since: dt.datetime) -> DataFrame:
+    """Every failed entry that started at or after ``since``, and when the same step
+    of the same job next started a run that succeeded (NULL while none did).
+
+    Runs meet by job, step and day; later days are looked up in a table with one
+    row per day, so a step that runs all the time isn't handled by a single task.
+    """
+    step = ["job_name", "step_id"]
+    recent = entries(log.where(F.col("execution_start_time") >= ntz(since))).withColumn(
+        "day", F.to_date("execution_start_time"))
+    success = F.when(F.col("run_status") == 1, F.col("execution_start_time"))
+    micros = F.unix_micros(F.col("execution_start_time").cast("timestamp"))
+    same_day = F.min(success).over(Window.partitionBy(*step, "day").orderBy(micros).rangeBetween(1, Window.unboundedFollowing))
+    later_days = Window.partitionBy(*step).orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    days = recent.groupBy(*step, "day").agg(F.min(success).alias("first")).select(
+        *step, "day", F.min("first").over(later_days).alias("later"))
+    failed = recent.withColumn("next", same_day).where(F.col("run_status") == 0).join(days, [*step, "day"])
+    return failed.select("execution_id", "job_name", "step_id", "step_name", "execution_start_time", "message",
+                         F.coalesce("next", "later").alias("next_success_time"))
+
+
 def step_durations(log: DataFrame) -> DataFrame:
     steps = entries(log.where((F.col("step_id") > 0) & F.col("duration_seconds").isNotNull()))
     return steps.groupBy("job_name", "step_id", "step_name").agg(
