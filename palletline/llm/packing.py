@@ -12,13 +12,14 @@ rows are packed as often as they come.
 
 from __future__ import annotations
 
+import json
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,57 +32,53 @@ OPEN_SEQUENCES = 16
 SMALLEST_PIECE = 8
 # Leftovers of so many neighbouring partitions are merged in one group.
 MERGED_PARTITIONS = 64
-CACHED_WORDS = 1_000_000
-PART_CHARS = 1 << 20
+
+
+# How a byte-level vocabulary's splitter cuts texts before pairs are merged.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
+    """The vocabulary as byte strings whose ids are their merge ranks; None if it
+    isn't a plain byte-level one in that order."""
+    model, before = spec["model"], spec.get("pre_tokenizer") or {}
+    plain = (before.get("type"), before.get("add_prefix_space"), before.get("use_regex", True), spec.get("normalizer"))
+    if model["type"] != "BPE" or plain != ("ByteLevel", False, True, None) or model.get("dropout"):
+        return None
+    # Such files write a byte as itself if it is printable, else as the next code point from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(shown))}
+    added = {token["content"] for token in spec["added_tokens"]}
+    merges = [pair if isinstance(pair, str) else " ".join(pair) for pair in model["merges"]]
+    order = [model["vocab"][pair.replace(" ", "")] for pair in merges]
+    if order != sorted(order):
+        return None
+    return {bytes(byte[c] for c in token): rank for token, rank in model["vocab"].items() if token not in added}
 
 
 class Encoder:
-    """Token ids of whole texts, with the ids of recurring words remembered.
+    """Token ids of whole texts, by the vocabulary file of a tokenizer.
 
-    The tokenizer's word splitter always starts a new piece at a single space
-    and between a letter and a closing comma or full stop.  A text without
-    double spaces is therefore encoded word by word, each distinct word once;
-    any other text goes to the tokenizer whole.
+    Byte-level vocabularies are merged by tiktoken, which gives the same ids in a
+    third of the time.  Texts that hold a control token, and all other
+    vocabularies, go to the tokenizer itself.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.marks = dict(zip(",.", self._encode([",", "."])))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = words.difference(self.known)
-        plain = {w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() else w for w in new}
-        plain = list(plain.difference(self.known))
-        self.known.update(zip(plain, self._encode([" " + w for w in plain])))
-        for word in new:
-            if word not in self.known:
-                self.known[word] = self.known[word[:-1]] + self.marks[word[-1]]
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.control = [token["content"] for token in spec["added_tokens"]]
+        ranks = _merge_ranks(spec)
+        self.merger = tiktoken.Encoding(path, pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}) if ranks else None
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if "  " in text:
-            return self._encode([text])[0]
-        cut = text.find(" ")
-        if cut < 0:
-            return self._encode([text])[0]
-        out = self._encode([text[:cut]])
-        while cut < len(text):  # text[cut] is a space
-            end = text.find(" ", cut + PART_CHARS)
-            end = len(text) if end < 0 else end
-            words = text[cut + 1:end].split(" ")
-            self._learn(set(words))
-            out.append(b"".join(map(self.known.__getitem__, words)))
-            cut = end
-        return b"".join(out)
+        if self.merger is None or any(mark in text for mark in self.control):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return self.merger.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=1)

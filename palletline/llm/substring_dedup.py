@@ -31,12 +31,15 @@ from palletline.llm.words import hash_words, in_rows, mix, row_values, slices
 WINDOW_WORDS = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
+# Anchors only nominate windows, so 48 bits do; a false match costs a little work.
+ANCHOR_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 
 
 def _anchors(texts: pa.Array):
     """Anchor hashes with the document and the word position of each."""
     words = hash_words(texts)
     hashes, at = words.runs(ANCHOR_WORDS)
+    hashes &= ANCHOR_BITS
     owner = words.document_of(at)
     covered = np.isin((at - words.bounds[owner]) % PERIOD, COVER)
     return words, hashes[covered], at[covered], owner[covered]

@@ -31,6 +31,8 @@ FOLDS = 5
 CHARS = 32  # character inputs look at the first bytes of a word
 PREFIXES, INNER = range(4, 12), 5
 PRIOR = 4.0
+# Text scored at once; its words' features take some fifty times as much memory.
+SCORED_BYTES = 1 << 20
 INPUTS = 5
 
 
@@ -309,7 +311,7 @@ def with_scores(docs: DataFrame, model: Model | None, text_col: str = "text", sc
     must be a new name).  Without a model every score is 0."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, SCORED_BYTES):
                 score = model.score(part.column(text_col)) if model else np.zeros(part.num_rows)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score, pa.float64())],
                                                  names=[*part.schema.names, score_col])

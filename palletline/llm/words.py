@@ -127,13 +127,13 @@ def hash_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
     return Words(hashes, np.searchsorted(starts, offsets), data, starts, sizes)
 
 
-def slices(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with a bounded amount of text."""
+def slices(batch: pa.RecordBatch, text_col: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text."""
     sizes = np.asarray(pc.binary_length(batch.column(text_col)).fill_null(0))
     total = np.cumsum(sizes, dtype=np.int64)
     first = 0
     while first < batch.num_rows:
         base = total[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(total, base + SLICE_BYTES, side="right")))
+        last = max(first + 1, int(np.searchsorted(total, base + size, side="right")))
         yield batch.slice(first, last - first)
         first = last

@@ -157,3 +157,15 @@ def test_a_bad_branch_deep_in_the_path_is_named(spark):
     addresses += [f"http://short.example/list{end}{i}" for end in ("?spam/", "/") for i in range(40)]
     got = verdicts(spark, addresses, lambda a: "/spam/" in a or "/junk/" in a)
     assert all((v == "block") == ("/spam/" in a or "/junk/" in a) for a, v in got.items())
+
+
+@needs_tokenizer
+def test_token_ids_equal_the_tokenizers_own():
+    """Random texts of letters, marks and blanks of many scripts, and one with a control token."""
+    from tokenizers import Tokenizer
+    encode, tokenizer, rng = Encoder(TOKENIZER), Tokenizer.from_file(TOKENIZER), random.Random(6)
+    alphabet = [*map(chr, range(1, 0x250)), *" 　​日\U0001f600́", "  ", " \n", "'s", " don't "]
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 60))) for _ in range(500)] + ["a <|endoftext|> b", "x" * 50_000]
+    for text in texts:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text) == np.array(ids, dtype="<u4").tobytes()
