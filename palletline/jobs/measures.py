@@ -28,7 +28,7 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 def sales_measures_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     """Basic sales measures by category and month, plus a grand-total row."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     facts = _with_month(star.facts(sku_attrs=["category"]))
     names = ["total_revenue", "total_units_sold", "total_pallets_shipped", "total_weight_shipped",
              "avg_price_per_unit", "transaction_count", "unique_days", "unique_skus",
@@ -73,7 +73,7 @@ FROM g
 
 def promo_measures_by_brand(spark: SparkSession, root: str) -> DataFrame:
     """Promoted and non-promoted revenue, units and their ratios by brand."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     out = M.evaluate(star, ["total_revenue", "promo_revenue", "promo_units", "non_promo_revenue",
                             "promo_revenue_percent", "promo_impact"], by=["brand"])
     return out.withColumnRenamed("promo_revenue_percent", "promo_revenue_pct")
@@ -96,7 +96,7 @@ FROM b
 def fulfilment_measures_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Delivered quantity, fulfilment and fill rates, stock, delivery days and
     days of inventory by retailer region."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     out = M.evaluate(star, ["total_delivered", "total_units_sold", "fulfillment_rate", "fill_rate",
                             "avg_stock_available", "avg_delivery_days", "unique_days",
                             "days_inventory_outstanding"], by=["us_region"])
@@ -129,7 +129,7 @@ REPORT_SLICERS = M.Slicers(
 def sliced_category_measures(spark: SparkSession, root: str) -> DataFrame:
     """Revenue under multi-value slicers by category, promoted revenue that
     overrides the promotion slicer, and stock extremes that ignore them all."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     return M.evaluate(star, ["total_revenue", "promo_revenue", "max_stock_level",
                              "min_stock_level"], by=["category"], slicers=REPORT_SLICERS)
 
@@ -154,7 +154,7 @@ HAVING count(*) FILTER (WHERE base_ok AND promotion_flag = false) > 0
 
 def date_hierarchy_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and units by year, quarter, month and day with every subtotal."""
-    facts = Star.read(spark, root).facts().select(
+    facts = Star.unnumbered(spark, root).facts().select(
         F.year("date").alias("year"), F.quarter("date").alias("quarter"),
         F.month("date").alias("month"), "date", "revenue", "units_sold")
     rolled = facts.rollup("year", "quarter", "month", "date").agg(
@@ -179,7 +179,7 @@ GROUP BY ROLLUP (y, q, m, date)
 
 def quality_measures_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly negative-unit, zero-stock and slow-delivery counts and the quality score."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     facts = _with_month(star.facts())
     return M.evaluate(star, ["negative_units_count", "zero_stock_count", "high_delivery_count",
                              "transaction_count", "data_quality_score"], by=["month"], facts=facts)
@@ -200,7 +200,7 @@ FROM facts GROUP BY 1
 
 def load_recency_measures(spark: SparkSession, root: str) -> DataFrame:
     """Last load time of the product dimension and facts loaded since yesterday's midnight."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     last = star.dim_sku.agg(F.max("load_date").alias("last_load_time"))
     since = F.date_sub(F.lit(RECENCY_AS_OF), 1).cast("timestamp_ntz")
     recent = star.facts().select(ts_literal(DEFAULT_FACT_LOAD_TS).alias("load_date")).agg(
@@ -217,7 +217,7 @@ SELECT (SELECT max(load_date) FROM dim_sku) AS last_load_time,
 
 def retailer_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Retailers with a positive sale per month and the rest of the retailer dimension."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     active = M.evaluate(star, ["active_retailers"], by=["month"], facts=_with_month(star.facts()))
     dim_rows = star.dim_retailer.agg(F.count(F.lit(1)).alias("_dim_rows"))
     return active.crossJoin(dim_rows).select(
@@ -277,7 +277,7 @@ FROM rk GROUP BY us_region
 
 def dimension_diversity(spark: SparkSession, root: str) -> DataFrame:
     """Distinct channels and regions of the retailer dimension and the sum of category totals."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     diversity = star.dim_retailer.agg(
         F.countDistinct(F.struct("channel")).cast("bigint").alias("channel_diversity"),
         F.countDistinct(F.struct("us_region")).cast("bigint").alias("regional_diversity"))
@@ -297,7 +297,7 @@ SELECT (SELECT count(DISTINCT coalesce(channel, chr(0))) FROM dim_retailer) AS c
 
 def time_intelligence_by_category(spark: SparkSession, root: str) -> DataFrame:
     """This month, last month, growth and the last 7 and 30 days of revenue by category."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     out = M.evaluate(star, ["revenue_this_month", "revenue_last_month", "mom_growth_percent",
                             "revenue_last_7_days", "revenue_last_30_days"],
                      by=["category"], as_of=MEASURE_AS_OF)
@@ -322,7 +322,7 @@ FROM b
 
 def yoy_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue against the same calendar month a year earlier."""
-    out = M.period_comparison(Star.read(spark, root), 12, current_null_as_zero=True)
+    out = M.period_comparison(Star.unnumbered(spark, root), 12, current_null_as_zero=True)
     return out.select(F.col("period").alias("month"), "revenue",
                       F.col("previous_revenue").alias("revenue_last_year"),
                       F.col("growth_pct").alias("yoy_growth_pct"))
@@ -341,7 +341,7 @@ FROM m a LEFT JOIN m b ON b.month = a.month - INTERVAL 12 MONTH
 
 def mom_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Each month's revenue growth against the calendar month before it."""
-    out = M.period_comparison(Star.read(spark, root), 1)
+    out = M.period_comparison(Star.unnumbered(spark, root), 1)
     return out.select(F.col("period").alias("month"), "revenue",
                       F.col("previous_revenue").alias("prev_month_revenue"), "growth_pct")
 
@@ -371,7 +371,7 @@ def _top_member(facts: DataFrame, group: str, member: str, out_name: str, out_re
 
 def top_category_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Highest-revenue category within each retailer region."""
-    facts = Star.read(spark, root).facts(sku_attrs=["category"], retailer_attrs=["us_region"])
+    facts = Star.unnumbered(spark, root).facts(sku_attrs=["category"], retailer_attrs=["us_region"])
     return _top_member(facts, "us_region", "category", "top_category", "top_category_revenue")
 
 
@@ -396,7 +396,7 @@ TOP_CATEGORY_BY_REGION_SQL = _top_member_sql("us_region", "category", "top_categ
 
 def top_sku_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Highest-revenue SKU code, pack types combined, within each channel."""
-    facts = Star.read(spark, root).facts(sku_attrs=["sku"], retailer_attrs=["channel"])
+    facts = Star.unnumbered(spark, root).facts(sku_attrs=["sku"], retailer_attrs=["channel"])
     return _top_member(facts, "channel", "sku", "top_sku", "top_sku_revenue")
 
 
@@ -405,7 +405,7 @@ TOP_SKU_BY_CHANNEL_SQL = _top_member_sql("channel", "sku", "top_sku", "top_sku_r
 
 def top_retailer_name_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Highest-revenue retailer name per region, namesakes merged."""
-    facts = Star.read(spark, root).facts(retailer_attrs=["customer_name", "us_region"])
+    facts = Star.unnumbered(spark, root).facts(retailer_attrs=["customer_name", "us_region"])
     return _top_member(facts, "us_region", "customer_name", "top_retailer_name",
                        "top_retailer_revenue")
 
@@ -417,7 +417,7 @@ TOP_RETAILER_NAME_BY_REGION_SQL = _top_member_sql(
 
 def last_member_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Revenue of the alphabetically last category and channel in each region."""
-    facts = Star.read(spark, root).facts(sku_attrs=["category"],
+    facts = Star.unnumbered(spark, root).facts(sku_attrs=["category"],
                                          retailer_attrs=["us_region", "channel"])
     cells = facts.groupBy("us_region", "category", "channel").agg(F.sum("revenue").alias("_rev"))
     region = Window.partitionBy("us_region")
@@ -485,7 +485,7 @@ def revenue_p90_exact(spark: SparkSession, root: str) -> DataFrame:
 
     Exact selection inside an approximate bracket: no task orders or holds
     the whole revenue column (see ``exact_quantile``)."""
-    facts = Star.read(spark, root).facts()
+    facts = Star.unnumbered(spark, root).facts()
     return exact_quantile(facts, "revenue", 0.9).select(
         F.col("quantile").alias("top10_revenue_threshold"))
 
@@ -500,7 +500,7 @@ PERCENTILE_ACCURACY = 10_000
 
 def revenue_p90_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 90th percentile of fact-row revenue (rank error at most 1/10,000 of n)."""
-    facts = Star.read(spark, root).facts()
+    facts = Star.unnumbered(spark, root).facts()
     return facts.agg(F.percentile_approx(F.col("revenue").cast("double"), 0.9, PERCENTILE_ACCURACY)
                      .alias("approx_p90"))
 
@@ -517,7 +517,7 @@ def approx_distinct_retailers_by_month(spark: SparkSession, root: str) -> DataFr
 def approx_revenue_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of fact revenue per category
     (rank error at most 1/10,000 of the category's rows)."""
-    facts = Star.read(spark, root).facts(sku_attrs=["category"]).where(
+    facts = Star.unnumbered(spark, root).facts(sku_attrs=["category"]).where(
         F.col("revenue").isNotNull())
     q = F.percentile_approx(F.col("revenue").cast("double"), [0.5, 0.9], PERCENTILE_ACCURACY)
     return facts.groupBy("category").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),

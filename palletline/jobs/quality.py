@@ -39,7 +39,7 @@ UNION ALL SELECT 'stg_fact_sku_demand_daily', count(*) FROM demand_stage
 
 def warehouse_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows in each warehouse table after the build."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     return Q.row_counts({"dw.dim_sku": star.dim_sku, "dw.dim_retailer": star.dim_retailer,
                          "dw.fact_sku_demand_daily": star.facts()}, "object_name", "rows")
 
@@ -82,7 +82,7 @@ GROUP BY file_date, sku, pack_type HAVING count(*) > 1
 
 def orphan_facts(spark: SparkSession, root: str) -> DataFrame:
     """Dated demand lines whose product or retailer does not resolve."""
-    return Q.orphan_lines(Star.read(spark, root).resolved())
+    return Q.orphan_lines(Star.unnumbered(spark, root).resolved())
 
 
 ORPHAN_FACTS_SQL = star_query("""
@@ -95,7 +95,7 @@ FROM resolved WHERE date IS NOT NULL
 
 def negative_units(spark: SparkSession, root: str) -> DataFrame:
     """Facts with negative units sold (returns)."""
-    return Q.negative_units(Star.read(spark, root).facts())
+    return Q.negative_units(Star.unnumbered(spark, root).facts())
 
 
 NEGATIVE_UNITS_SQL = star_query("""
@@ -120,7 +120,7 @@ WHERE f.avg_price IS NOT NULL AND s.avg_price > 0
 
 def fact_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Latest fact date in the warehouse."""
-    return Q.freshness(Star.read(spark, root).facts())
+    return Q.freshness(Star.unnumbered(spark, root).facts())
 
 
 FACT_FRESHNESS_SQL = star_query("SELECT max(date) AS max_fact_date FROM facts")
@@ -128,7 +128,7 @@ FACT_FRESHNESS_SQL = star_query("SELECT max(date) AS max_fact_date FROM facts")
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows breaking required-key, length, uniqueness and foreign-key rules."""
-    star = Star.read(spark, root)
+    star = Star.unnumbered(spark, root)
     feeds = StagedFeeds.read(spark, root)
     return Q.constraint_violations(feeds.sku, feeds.retailer, star.resolved())
 

@@ -25,7 +25,7 @@ REPORT_NOW = dt.datetime(2025, 4, 2, 0, 0)
 
 def sales_summary_by_sku(spark: SparkSession, root: str) -> DataFrame:
     """Trading days, units, revenue, mean price, delivered and mean stock per product-pack."""
-    return R.sales_summary_by_sku(Star.read(spark, root))
+    return R.sales_summary_by_sku(Star.unnumbered(spark, root))
 
 
 SALES_SUMMARY_BY_SKU_SQL = star_query("""
@@ -147,7 +147,7 @@ FROM facts GROUP BY sku_key
 
 def top_performers(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units and mean price per SKU code, brand and segment, best first."""
-    return R.top_performers(Star.read(spark, root))
+    return R.top_performers(Star.unnumbered(spark, root))
 
 
 TOP_PERFORMERS_SQL = star_query("""
@@ -319,7 +319,7 @@ FROM facts f JOIN dim_sku s ON s.sku_key = f.sku_key GROUP BY s.category, s.pack
 
 def quality_cards(spark: SparkSession, root: str) -> DataFrame:
     """Last load time and age, and counts of negative-unit, zero-stock and slow-delivery facts."""
-    return R.quality_cards(Star.read(spark, root), REPORT_NOW)
+    return R.quality_cards(Star.unnumbered(spark, root), REPORT_NOW)
 
 
 QUALITY_CARDS_SQL = star_query("""
@@ -333,3 +333,48 @@ FROM (SELECT max(load_date) AS last_load_time FROM dim_sku) l,
              count(*) FILTER (WHERE avg_delivery_days > 5) AS high_delivery_count
       FROM facts) c
 """)
+
+
+def revenue_by_week_and_region(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and fact counts per ISO week and retailer region."""
+    return R.revenue_by_week(Star.unnumbered(spark, root))
+
+
+REVENUE_BY_WEEK_AND_REGION_SQL = star_query("""
+SELECT CAST(date_trunc('week', f.date) AS DATE) AS week_start, r.us_region,
+       CAST(isoyear(f.date) AS INTEGER) AS iso_year, CAST(week(f.date) AS INTEGER) AS iso_week,
+       sum(f.revenue) AS total_revenue, sum(f.units_sold) AS total_units, count(*) AS fact_count
+FROM facts f JOIN dim_retailer r ON r.retailer_key = f.retailer_key GROUP BY ALL
+""")
+
+
+def fill_rate_trend_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered over sold quantity per month and retailer channel."""
+    return R.fill_rate_trend(Star.unnumbered(spark, root))
+
+
+FILL_RATE_TREND_BY_CHANNEL_SQL = star_query("""
+SELECT CAST(date_trunc('month', f.date) AS DATE) AS month, r.channel,
+       coalesce(sum(f.delivered_qty), 0) AS total_delivered, coalesce(sum(f.units_sold), 0) AS total_units,
+       CASE WHEN coalesce(sum(f.units_sold), 0) = 0 THEN 0.0
+            ELSE coalesce(sum(f.delivered_qty), 0)::DOUBLE / sum(f.units_sold) * 100 END AS fill_rate
+FROM facts f JOIN dim_retailer r ON r.retailer_key = f.retailer_key GROUP BY ALL
+""")
+
+
+def stockout_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Products at retailers whose stock runs out before the next delivery."""
+    return R.stockout_risk(Star.read(spark, root), REPORT_AS_OF)
+
+
+STOCKOUT_RISK_SQL = star_query("""
+, f AS (SELECT * FROM facts WHERE date BETWEEN DATE '2024-11-16' AND DATE '2024-12-15'),
+p AS (SELECT sku_key, retailer_key, coalesce(sum(units_sold), 0) AS units, avg(avg_delivery_days)::DOUBLE AS delivery_days,
+             max(date) FILTER (WHERE stock_available IS NOT NULL) AS last FROM f GROUP BY ALL),
+s AS (SELECT p.*, (SELECT min(stock_available) FROM f WHERE f.sku_key = p.sku_key AND f.retailer_key = p.retailer_key
+                   AND f.date = p.last) AS stock FROM p)
+SELECT s.sku_key, s.retailer_key, k.sku, k.pack_type, r.retailer_id, s.units, s.stock,
+       s.stock * 30 / s.units::DOUBLE AS days_of_cover, s.delivery_days
+FROM s JOIN dim_sku k ON k.sku_key = s.sku_key JOIN dim_retailer r ON r.retailer_key = s.retailer_key
+WHERE s.units > 0 AND s.stock * 30 / s.units::DOUBLE < s.delivery_days
+""")

@@ -256,3 +256,37 @@ def quality_cards(star: Star, now: dt.datetime) -> DataFrame:
         F.timestamp_diff("HOUR", F.col("last_load_time"), now_col).cast("bigint")
         .alias("hours_since_load"),
         "negative_units_count", "zero_stock_count", "high_delivery_count")
+
+
+def revenue_by_week(star: Star) -> DataFrame:
+    """Per ISO week (Monday to Sunday, numbered in its own year) and region."""
+    week = F.trunc("date", "week")
+    return star.facts(retailer_attrs=["us_region"]).groupBy(week.alias("week_start"), "us_region").agg(
+        sum_money("revenue").alias("total_revenue"), sum_long("units_sold").alias("total_units"),
+        F.count("*").alias("fact_count")).select(
+        "week_start", "us_region", F.extract(F.lit("YEAROFWEEK"), "week_start").cast("int").alias("iso_year"),
+        F.weekofyear("week_start").alias("iso_week"), "total_revenue", "total_units", "fact_count")
+
+
+def fill_rate_trend(star: Star) -> DataFrame:
+    totals = star.facts(retailer_attrs=["channel"]).groupBy(F.trunc("date", "month").alias("month"), "channel").agg(
+        F.coalesce(sum_long("delivered_qty"), F.lit(0)).alias("total_delivered"),
+        F.coalesce(sum_long("units_sold"), F.lit(0)).alias("total_units"))
+    return totals.withColumn("fill_rate", ratio_or_zero("total_delivered", "total_units") * 100)
+
+
+def stockout_risk(star: Star, as_of: dt.date, days: int = 30) -> DataFrame:
+    """Pairs of product and retailer whose latest stock lasts, at the pace of the last
+    ``days`` days, less long than a delivery takes."""
+    latest = F.when(F.col("stock_available").isNotNull(),  # the smallest of the latest day
+                    F.struct("date", (-F.col("stock_available")).alias("low")))
+    pairs = star.facts().where(F.col("date").between(F.date_sub(F.lit(as_of), days - 1), F.lit(as_of))).groupBy(
+        "sku_key", "retailer_key").agg(
+        F.coalesce(sum_long("units_sold"), F.lit(0)).alias("units"), (-F.max(latest)["low"]).alias("stock"),
+        mean_double("avg_delivery_days").alias("delivery_days")).where("units > 0")
+    at_risk = pairs.withColumn("days_of_cover", F.col("stock").cast("double") * days / F.col("units")).where(
+        "days_of_cover < delivery_days")
+    return (at_risk.join(star.dim_sku.select("sku_key", "sku", "pack_type"), "sku_key")
+            .join(star.dim_retailer.select("retailer_key", "retailer_id"), "retailer_key")
+            .select("sku_key", "retailer_key", "sku", "pack_type", "retailer_id", "units", "stock", "days_of_cover",
+                    "delivery_days"))
