@@ -11,7 +11,9 @@ Odd rows: null and blank texts have no words and no matches.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -20,18 +22,19 @@ from pyspark.sql import functions as F
 
 # Phrases whose every exact occurrence counts, with the label each one gives.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Notices searched with errors allowed.
+# Notices searched with errors allowed: the label, and the words that tell one licence
+# from another, which must stand there unharmed.
 NOTICES = {
-    "all rights reserved": "reserved",
-    "licensed under a creative commons attribution": "cc-by",
-    "licensed under cc by": "cc-by",
-    "licensed under cc by nc": "cc-by-nc",
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "licensed under the gnu general public license": "gpl",
-    "licensed under the mozilla public license": "mpl",
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "redistribution and use in source and binary forms": "bsd",
-    "released under the mit license": "mit",
+    "all rights reserved": ("reserved", "all"),
+    "licensed under a creative commons attribution": ("cc-by", "attribution"),
+    "licensed under cc by": ("cc-by", "cc by"),
+    "licensed under cc by nc": ("cc-by-nc", "by nc"),
+    "licensed under the apache license version 2 0": ("apache-2.0", "2 0"),
+    "licensed under the gnu general public license": ("gpl", "gnu general"),
+    "licensed under the mozilla public license": ("mpl", "mozilla"),
+    "permission is hereby granted free of charge to any person obtaining a copy": ("mit", ""),
+    "redistribution and use in source and binary forms": ("bsd", ""),
+    "released under the mit license": ("mit", "mit"),
 }
 CHARS_PER_ERROR = 9
 
@@ -41,8 +44,8 @@ _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97
 
 
 class _Notice:
-    def __init__(self, text: str, label: str):
-        self.label, self.size = label, len(text)
+    def __init__(self, text: str, label: str, telling: str):
+        self.label, self.telling, self.size = label, telling, len(text)
         self.errors = len(text) // CHARS_PER_ERROR
         self.pattern = regex.compile(f"(?b)(?:{regex.escape(text, literal_spaces=True)}){{e<={self.errors}}}")
         cuts = [len(text) * k // (self.errors + 1) for k in range(self.errors + 2)]
@@ -65,6 +68,12 @@ class _Notice:
                 joined.append([begin, end])
         return joined
 
+    def _tells(self, text: str, start: int, end: int) -> bool:
+        """Whether the words touched by a match hold the telling ones."""
+        last = text.find(" ", end - 1)
+        return not self.telling or f" {self.telling} " in (
+            f" {text[text.rfind(' ', 0, start + 1) + 1:last if last >= 0 else len(text)]} ")
+
     def matches(self, text: str) -> Iterator[tuple[int, int, int]]:
         """Start, end and number of edits of each match."""
         stretches = [(begin, min(end, len(text))) for begin, end in self.regions(text)]
@@ -75,17 +84,21 @@ class _Notice:
             # The best match of a stretch comes first; others may stand on both sides.
             m = self.pattern.search(text, begin, end)
             if m:
-                yield m.start(), m.end(), sum(m.fuzzy_counts)
+                if self._tells(text, m.start(), m.end()):
+                    yield m.start(), m.end(), sum(m.fuzzy_counts)
                 stretches += [(begin, m.start()), (m.end(), end)]
 
 
 def scan_text(text: str | None, notices: list[_Notice]) -> tuple[int, list[dict]]:
     words = (text or "").encode().translate(_WORDS).split()
     joined = b" ".join(words).decode()
-    found = []
+    found: list[dict] = []
+    starts: list[int] = []
 
     def add(label: str, start: int, end: int, errors: int, similarity: float, exact: bool) -> None:
-        first = joined.count(" ", 0, start + 1) if start >= 0 else 0
+        if not starts:  # where each word begins
+            starts.extend(accumulate((len(word.decode()) + 1 for word in words), initial=0))
+        first = min(bisect_right(starts, start + 1), len(words)) - 1
         last = first + joined[max(start, 0):end].strip().count(" ")
         found.append({"label": label, "first_word": first, "last_word": last, "errors": errors,
                       "similarity": similarity, "exact_phrase": exact})
@@ -109,7 +122,7 @@ _MATCHES = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    notices = [_Notice(text, label) for text, label in NOTICES.items()]
+    notices = [_Notice(text, *kind) for text, kind in NOTICES.items()]
     for batch in batches:
         results = [scan_text(text.as_py(), notices) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(

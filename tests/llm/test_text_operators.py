@@ -8,7 +8,7 @@ import re
 import pytest
 
 from palletline.llm.decontamination import contained_items, without_benchmark_items
-from palletline.llm.license_scan import scan_licenses
+from palletline.llm.license_scan import NOTICES, _Notice, scan_licenses, scan_text
 from palletline.llm.line_dedup import drop_site_boilerplate
 from palletline.llm.near_dedup import near_duplicates, one_of_each_group
 from palletline.llm.substring_dedup import remove_repeated_passages
@@ -141,3 +141,19 @@ def test_notices_with_errors_and_exact_phrases(spark):
 @pytest.mark.parametrize("operator", [near_duplicates, one_of_each_group, remove_repeated_passages, scan_licenses])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text,labels", [
+    ("Released under the BSD license.", set()), ("Released under the ISC license.", set()),
+    ("Released under the GPL license.", set()), ("Relaesed under the MIT licence.", {"mit"}),
+    ("Licensed under CC BY 4.0", {"cc-by"}), ("Licensed under CC BY-SA 4.0", {"cc-by"}),
+    ("Lisensed under CC BY-NC 4.0", {"cc-by", "cc-by-nc"}), ("No rights reserved", set()),
+    ("Licensed under the Apache License, Version 1.1", set()),
+    ("Licensed under the Apache Licence, Version 2.0", {"apache-2.0"}),
+    ("Licensed under the GNU General Public Licence", {"gpl"}), ("Licensed under the Mozilla Public License", {"mpl"})])
+def test_telling_words_decide_between_licences(text, labels):
+    notices = [_Notice(words, *kind) for words, kind in NOTICES.items()]
+    text = f"Some text before it. {text}\nAnd more."
+    count, found = scan_text(text, notices)
+    assert {match["label"] for match in found} == labels
+    assert all(4 <= match["first_word"] <= match["last_word"] < count - 1 for match in found)
