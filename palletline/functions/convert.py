@@ -37,3 +37,17 @@ def convert(field: Column, data_type: T.DataType) -> tuple[Column, Column]:
         value = field
     value = F.when(~empty, value)
     return value, ~empty & value.isNull()
+
+
+def convert_fields(raw: list[Column], fields: list[T.StructField], limits: dict[str, int]
+                   ) -> tuple[list[Column], Column]:
+    """Typed values of text fields, named as declared, and the first failure in
+    column order: a bad value, or text longer than its limit as it was sent."""
+    values, reasons = [], []
+    for text, field in zip(raw, fields):
+        value, failed = convert(text, field.dataType)
+        values.append(value.alias(field.name))
+        reasons.append(F.when(failed, F.lit(f"{field.name}:bad_value")))
+        if field.name in limits:
+            reasons.append(F.when(F.length(text) > limits[field.name], F.lit(f"{field.name}:too_long")))
+    return values, F.coalesce(*reasons)

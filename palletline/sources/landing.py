@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palletline.functions.convert import convert
+from palletline.functions.convert import convert_fields
 from palletline.schemas import DEMAND_COLUMNS_DDL, DEMAND_TEXT_LIMITS, LANDING_LINES_DDL, struct_of
 
 FIELDS = struct_of(DEMAND_COLUMNS_DDL).fields
@@ -45,17 +45,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Non-header landing lines with typed demand columns, ``file_date`` from
     the file name, and ``reason`` (NULL for a good line)."""
     body = lines.where(F.col("line_no") > 1).withColumn("_fields", split_fields(F.col("line")))
-    values, reasons = [], []
-    for i, field in enumerate(FIELDS):
-        raw = F.try_element_at(F.col("_fields"), F.lit(i + 1))
-        value, failed = convert(raw, field.dataType)
-        values.append(value.alias(field.name))
-        reasons.append(F.when(failed, F.lit(f"{field.name}:bad_value")))
-        limit = DEMAND_TEXT_LIMITS.get(field.name)
-        if limit is not None:
-            reasons.append(F.when(F.length(raw) > limit, F.lit(f"{field.name}:too_long")))
-    reason = F.when(F.size("_fields") != N_FIELDS, F.lit("field_count")).otherwise(
-        F.coalesce(*reasons))
+    raw = [F.try_element_at(F.col("_fields"), F.lit(i + 1)) for i in range(N_FIELDS)]
+    values, failure = convert_fields(raw, FIELDS, DEMAND_TEXT_LIMITS)
+    reason = F.when(F.size("_fields") != N_FIELDS, F.lit("field_count")).otherwise(failure)
     file_date = F.try_to_date(F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1),
                           "yyyy-MM-dd")
     return body.select("file_name", "line_no", "line", *values, file_date.alias("file_date"),

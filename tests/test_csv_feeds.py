@@ -84,3 +84,31 @@ def test_new_files_are_loaded_once_across_restarts(spark, scratch_dir):
         dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 2)]
     rejected = spark.read.parquet(os.path.join(run, "out", "rejected"))
     assert [r["reason"] for r in rejected.collect()] == ["units_sold:bad_value"]
+
+
+def test_retailer_files_replace_staging_and_quarantine_long_text(spark, scratch_dir):
+    from palletline.jobs.landing import load_retailer_files
+
+    header = ("retailer_id,customer_id,customer_name,us_region,channel,n_stores,contract_start_date,"
+              "annual_revenue_potential,account_status")
+    # The path holds an earlier date as well; the last one is the extract's.
+    folder = os.path.join(scratch_dir, "retailers-2020-01-01")
+    _write(os.path.join(folder, "2024-06-30"), "retailers.csv", [
+        header,
+        'R1,C1,"Marks ""M"", two\nlines", South ,Retail,3,2020-02-29,10.005,Active',
+        f"{'x' * 50},,,,,,,,",
+        f"{'x' * 51},C1,Name,South,Retail,3,2020-02-29,10,Active",
+        f"R4,C1,{'n' * 301},South,Retail,3,2020-02-29,10,Active",
+        "R5,C1,Name,South,Retail,3,2021-02-29,10,Active",
+    ])
+    out = os.path.join(scratch_dir, "retailer-staging")
+    for _ in range(2):  # a second load of the same files changes nothing
+        loaded = load_retailer_files(spark, folder, out).orderBy("retailer_id").collect()
+        assert [r["retailer_id"] for r in loaded] == ["R1", "x" * 50]
+        assert loaded[0]["customer_name"] == 'Marks "M", two\nlines' and loaded[0]["us_region"] == " South "
+        assert loaded[0]["annual_revenue_potential"] == Decimal("10.01")
+        assert loaded[1]["customer_name"] is None and loaded[1]["file_date"] == dt.date(2024, 6, 30)
+        rejected = spark.read.parquet(f"{out}/retailer_rejects").collect()
+        assert sorted(r["reason"] for r in rejected) == [
+            "contract_start_date:bad_value", "customer_name:too_long", "retailer_id:too_long"]
+        assert {r["file_date"] for r in rejected} == {dt.date(2024, 6, 30)}
