@@ -8,7 +8,8 @@ farther than the tenth nearest so far.  Survivors are measured exactly.
 
 Centres are fitted on a bounded sample, every vector is indexed, and the number
 of lists to probe is the smallest that finds the wanted share of true
-neighbours in that sample.  Lists and their queries are cut into blocks of
+neighbours in that sample; a query near small lists reads on until they hold as
+many rows as it asks for.  There are more lists in larger tables.  Lists and their queries are cut into blocks of
 bounded size, so a vector that a third of all rows share is split over tasks.
 
 Vectors that are null, zero, of another length than most, or hold null or
@@ -17,7 +18,7 @@ non-finite components take no part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from palletline.llm.tables import saved
 
-LISTS = 64
+FEWEST_LISTS, MOST_LISTS = 64, 512
 SAMPLE_ROWS = 8192
 TARGET_RECALL = 0.98
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 2_000
@@ -72,11 +73,13 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def scan(query: np.ndarray, turned_query: np.ndarray, vectors: np.ndarray, turned: np.ndarray,
          ids: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
-    """The query's nearest rows of one block, by exact distance and id."""
+    """The query's nearest rows of one block, by exact distance and id; never fewer
+    than asked for if the block holds them."""
     width = vectors.shape[1]
     alive = np.arange(len(ids))
     first = ((vectors[:4 * neighbours] - query) ** 2).sum(axis=1)
-    bound = np.partition(first, neighbours - 1)[neighbours - 1] if len(first) >= neighbours else np.inf
+    nearest_first = np.argsort(first, kind="stable")[:neighbours]
+    bound = first[nearest_first[-1]] if len(first) >= neighbours else np.inf
     # Turned copies of one vector may differ by rounding, in proportion to its norm.
     slack = 1e-12 * ((query ** 2).sum() + bound)
     partial = np.zeros(len(ids))
@@ -86,17 +89,19 @@ def scan(query: np.ndarray, turned_query: np.ndarray, vectors: np.ndarray, turne
         limit = bound * end / width * (1 + DOUBT / np.sqrt(end)) ** 2 if end < width else bound * (1 + 1e-9)
         near = partial <= limit + slack
         alive, partial = alive[near], partial[near]
+    alive = np.union1d(alive, nearest_first)
     score = np.sqrt(((vectors[alive] - query) ** 2).sum(axis=1))
     best = np.lexsort((ids[alive], score))[:neighbours]
     return alive[best], score[best]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, id_col: str = "vec_id",
-                       vector_col: str = "embedding", lists: int = LISTS) -> DataFrame:
+                       vector_col: str = "embedding", lists: int | None = None) -> DataFrame:
     """Each query's nearest vectors by Euclidean distance, its own id left out.
 
-    ``queries`` has the columns of ``vectors``; a repeated query id is asked
-    once.  Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, nearest
+    ``queries`` are all rows of ``vectors`` with the wanted ids; a repeated id is
+    asked once, with its smallest vector.  ``lists`` defaults to one for every
+    20,000 vectors, within 64 and 512.  Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, nearest
     first and equal distances by the smaller id.
     """
     def usable(df: DataFrame) -> DataFrame:
@@ -114,20 +119,33 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     width = common["width"]
     rows, asked = (df.where(F.size("vector") == width) for df in (rows, usable(queries).where("vec_id is not null")))
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").toArrow()
+    lists = lists or min(MOST_LISTS, max(FEWEST_LISTS, common["count"] // BLOCK_ROWS))
     index = Index(_matrix(sample.column("vector"), width), lists, neighbours)
 
-    def deal(count: int):
+    def deal(choose: Callable[[pa.RecordBatch], list]):
         def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                near = index.nearest_lists(_matrix(batch.column("vector"), width), count)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id"), batch.column("vector"), pa.array(near.tolist(), pa.list_(pa.int32()))],
+                    [batch.column("vec_id"), batch.column("vector"), pa.array(choose(batch), pa.list_(pa.int32()))],
                     names=["vec_id", "vector", "lists"])
         return dealt
 
+    def home(batch: pa.RecordBatch) -> list:
+        return index.nearest_lists(_matrix(batch.column("vector"), width), 1).tolist()
+
+    def probed(batch: pa.RecordBatch) -> list:
+        near = index.nearest_lists(_matrix(batch.column("vector"), width), len(index.centres))
+        wanted = neighbours + np.asarray(batch.column("own"))[:, None]
+        needed = (np.cumsum(held[near], axis=1) < wanted).sum(axis=1) + 1
+        return [row[:max(index.probes, n)].tolist() for row, n in zip(near, needed)]
+
     ddl = "vec_id bigint, vector array<double>, lists array<int>"
-    homes = saved(rows.mapInArrow(deal(1), ddl).select("vec_id", "vector", F.explode("lists").alias("list")), "vectors")
-    probing = saved(asked.dropDuplicates(["vec_id"]).mapInArrow(deal(index.probes), ddl)
+    homes = saved(rows.mapInArrow(deal(home), ddl).select("vec_id", "vector", F.explode("lists").alias("list")), "vectors")
+    held = np.zeros(len(index.centres), np.int64)
+    for row in homes.groupBy("list").count().collect():  # one row per list
+        held[row["list"]] = row["count"]
+    once = asked.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.count("*").alias("own"))
+    probing = saved(once.mapInArrow(deal(probed), ddl)
                     .select("vec_id", "vector", F.explode("lists").alias("list")), "queries")
 
     # One row per list says into how many blocks its vectors and queries go.
