@@ -11,7 +11,7 @@ import pytest
 
 from palletline.llm.chat import conversation_digests, format_threads, read_turns
 from palletline.llm.packing import Encoder, pack
-from palletline.llm.toxicity import held_out, train, with_scores
+from palletline.llm.toxicity import held_out, train, with_scores, without_toxic
 from palletline.llm.url_templates import judge_pages
 from palletline.llm.vector_search import nearest_neighbours
 
@@ -40,6 +40,24 @@ def test_toxic_stems_are_found_in_held_out_documents(spark):
     assert train(docs, labels.where("toxic = 0")) is None
 
 
+def test_insults_late_in_text_without_spaces_count(spark):
+    rng = random.Random(8)
+    run = lambda n: "".join(rng.choice(["ba", "ne", "to", "li", "sar"]) for _ in range(n))
+    docs, labels = [], []
+    for i in range(400):
+        # Two invented insults stand far behind the first 32 bytes of one long run.
+        docs.append((i, run(60) + "grumzokvir" * 2 * (i % 4 == 0) + run(30), 7, 0.5))
+        labels.append((i, int(i % 4 == 0)))
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string, toxic int, score double")
+    model = train(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), sample_chars=10_000)
+    scored = with_scores(docs, model)
+    assert scored.columns == ["doc_id", "text", "toxic", "score"]  # an older score is replaced
+    tested = scored.where(held_out()).collect()
+    assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in tested]) > 0.9
+    kept = without_toxic(docs, model)
+    assert kept.columns == docs.columns and 250 < kept.count() < 350
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((3000, 16))
@@ -70,6 +88,18 @@ def test_one_query_finds_the_copies_of_its_vector(spark):
         (i, 0.0) for i in range(11) if i != 7]
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(9)
+    # Few vectors of many columns, and small groups far from each other.
+    few = rng.standard_normal((31, 384))
+    groups = np.repeat(rng.standard_normal((60, 24)) * 100, 4, axis=0) + rng.standard_normal((240, 24))
+    for vectors in (few, groups):
+        rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(0, vectors[0].tolist())] * 5
+        table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+        got = nearest_neighbours(table, table).groupBy("query_id").count().collect()
+        assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(len(vectors)), 10)
+
+
 @needs_tokenizer
 def test_word_by_word_encoding_equals_the_tokenizer():
     encode, rng = Encoder(TOKENIZER), random.Random(3)
