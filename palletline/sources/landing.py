@@ -44,7 +44,10 @@ def split_fields(line: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Non-header landing lines with typed demand columns, ``file_date`` from
     the file name, and ``reason`` (NULL for a good line)."""
-    body = lines.where(F.col("line_no") > 1).withColumn("_fields", split_fields(F.col("line")))
+    # As the one row of a generator, a line's fields are made once.  As a plain column, a filter on the
+    # reason would be pushed below it and split the line again for every mention of a field.
+    body = lines.where(F.col("line_no") > 1).select(
+        "file_name", "line_no", "line", F.explode(F.array(split_fields(F.col("line")))).alias("_fields"))
     raw = [F.try_element_at(F.col("_fields"), F.lit(i + 1)) for i in range(N_FIELDS)]
     values, failure = convert_fields(raw, FIELDS, DEMAND_TEXT_LIMITS)
     reason = F.when(F.size("_fields") != N_FIELDS, F.lit("field_count")).otherwise(failure)
@@ -68,23 +71,31 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def _batch_writer(out_root: str):
     loaded_path = f"{out_root}/loaded_lines"
+    line = ["file_name", "line_no"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        line = ["file_name", "line_no"]
+        # An arrived file is read by one task; its lines are parsed by all of them.
+        fresh = batch.repartition(spark.sparkContext.defaultParallelism, *line)
+        names = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
         try:
-            earlier = spark.read.parquet(loaded_path).where(F.col("batch_id") < batch_id)
-            fresh = batch.join(earlier.select(*line), line, "left_anti")
+            # Of the lines loaded before, only those of this batch's files are read.
+            earlier = spark.read.parquet(loaded_path).where(
+                (F.col("batch_id") < batch_id) & F.col("file_name").isin(names))
+            fresh = fresh.join(earlier.select(*line), line, "left_anti")
         except Exception as err:  # nothing loaded yet
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            fresh = batch
+        fresh = fresh.persist()
         parsed = parse_lines(fresh)
         suffix = f"batch_id={batch_id}"
-        good_rows(parsed).write.mode("overwrite").parquet(f"{out_root}/demand_stage/{suffix}")
-        rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_root}/landing_rejects/{suffix}")
-        (fresh.select(*line).distinct().withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{loaded_path}/{suffix}"))
+        try:
+            good_rows(parsed).write.mode("overwrite").parquet(f"{out_root}/demand_stage/{suffix}")
+            rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_root}/landing_rejects/{suffix}")
+            (fresh.select(*line).distinct().withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").parquet(f"{loaded_path}/{suffix}"))
+        finally:
+            fresh.unpersist()
 
     return process
 

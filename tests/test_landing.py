@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from conftest import source_dir
 from palletline.jobs.landing import landing_rejects
-from palletline.sources.landing import good_rows, parse_lines, rejected_lines
+from palletline.sources.landing import _SPLIT, good_rows, parse_lines, rejected_lines
 from palletline.sources.tables import read_table
 
 NAME = "landing/demand/2025-01-02/feed.csv"
@@ -60,3 +60,9 @@ def test_every_line_is_good_or_quarantined(spark):
     parsed = parse_lines(lines)
     body = lines.where("line_no > 1").count()
     assert good_rows(parsed).count() + landing_rejects(spark, root).count() == body
+
+
+def test_a_filter_on_the_reason_splits_each_line_once(spark):
+    for part in (good_rows, rejected_lines):
+        plan = part(_parse(spark, [GOOD]))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(_SPLIT) == 1
