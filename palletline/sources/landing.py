@@ -35,10 +35,12 @@ _SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 def split_fields(line: Column) -> Column:
     """The line's fields, enclosing quotes removed and doubled quotes undone
     (a trailing carriage return is dropped first)."""
-    raw = F.split(F.regexp_replace(line, "\r$", ""), _SPLIT, -1)
-    return F.transform(raw, lambda f: F.when(
+    text = F.regexp_replace(line, "\r$", "")
+    quoted = F.transform(F.split(text, _SPLIT, -1), lambda f: F.when(
         f.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'))
         .otherwise(f))
+    # Without quotes every comma ends a field, and none has to look at the rest of the line.
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(text, ",", -1))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

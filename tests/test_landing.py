@@ -66,3 +66,8 @@ def test_a_filter_on_the_reason_splits_each_line_once(spark):
     for part in (good_rows, rejected_lines):
         plan = part(_parse(spark, [GOOD]))._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count(_SPLIT) == 1
+
+
+def test_a_very_long_line_without_quotes_is_split_in_one_pass(spark):
+    (row,) = rejected_lines(_parse(spark, ["," * 1_000_000])).collect()
+    assert row["reason"] == "field_count"
