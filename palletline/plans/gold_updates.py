@@ -126,7 +126,8 @@ def load_files(spark: SparkSession, lines: DataFrame, wh: Warehouse, load_ts: dt
     lines.select("file_name").distinct().join(loaded, "file_name", "left_anti").write.mode("overwrite").parquet(files)
     taken = spark.read.schema(names).parquet(files)
     if not taken.isEmpty():
-        parsed = landing.parse_lines(lines.join(taken, "file_name", "left_semi"))
+        # Kept while three tables are written from it, so that each line is parsed once.
+        parsed = landing.parse_lines(lines.join(taken, "file_name", "left_semi")).persist()
         landing.rejected_lines(parsed).write.mode("overwrite").parquet(
             f"{wh.quarantine('landing_rejects')}/batch={number}")
         resolved = resolve_demand(landing.good_rows(parsed), wh.current_dim(spark, "sku"),
@@ -134,6 +135,7 @@ def load_files(spark: SparkSession, lines: DataFrame, wh: Warehouse, load_ts: dt
         rejected_lines(resolved).write.mode("overwrite").parquet(f"{wh.rejects}/batch={number}")
         new = with_fact_keys(resolved.where(is_fact()), ts_literal(load_ts), batches[-1]["next_fact_key"])
         _finish(spark, wh, number, new.select(*FACT_COLUMNS), batches)
+        parsed.unpersist()
         batches = _batches(spark, wh)
     last = batches[-1] if batches[-1]["number"] else None
     return _read(spark, _CHANGED, wh.path("gold", "daily"),
