@@ -43,7 +43,7 @@ total AS (SELECT us_region, channel, sum(revenue) FILTER (WHERE now) AS total_re
           FROM f GROUP BY ALL HAVING count(*) FILTER (WHERE now) > 0),
 product AS (SELECT us_region, channel, sku, coalesce(sum(revenue), 0) AS revenue,
                    row_number() OVER (PARTITION BY us_region, channel ORDER BY coalesce(sum(revenue), 0) DESC, sku DESC) AS place
-            FROM f WHERE now GROUP BY ALL),
+            FROM f WHERE now GROUP BY us_region, channel, sku),
 retailer AS (SELECT us_region, channel, coalesce(sum(revenue), 0) AS revenue,
                     rank() OVER (PARTITION BY us_region, channel ORDER BY coalesce(sum(revenue), 0) DESC) AS place,
                     count(*) OVER (PARTITION BY us_region, channel) AS n
