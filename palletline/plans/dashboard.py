@@ -1,8 +1,9 @@
 """Refreshing many dashboard datasets from one pass over the facts.
 
-Every page of a dashboard has its own slicers.  The facts are resolved once, each
-is written to the pages whose slicers it passes, and all datasets of a page read
-that page's share alone.
+Every page of a dashboard has its own slicers.  The facts are resolved and stored
+once, marked with the pages whose slicers they pass, and all datasets of a page read
+the facts marked for it.  The stored table has no partition columns, as Spark would
+sort all facts by page to write those.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +63,16 @@ class PageStar(SlicedStar):
         return self.rows.select(*fact_columns(), *sku_attrs, *retailer_attrs)
 
 
+def _on(page: str) -> str:
+    return f"on_{page}"
+
+
 def page_facts(star: Star, pages: Mapping[str, Slicers]) -> DataFrame:
-    """Every fact once for each page whose slicers it passes (column ``page``)."""
-    passed = F.array(*[F.when(_passing(slicers), F.lit(page)) for page, slicers in pages.items()])
-    return star.facts(SKU_ATTRIBUTES, RETAILER_ATTRIBUTES).withColumn("page", F.explode(F.array_compact(passed)))
+    """Every fact that passes the slicers of some page, once, with a column ``on_<page>``
+    for each page: true where the fact passes its slicers."""
+    passed = {_on(page): _passing(slicers) for page, slicers in pages.items()}
+    return star.facts(SKU_ATTRIBUTES, RETAILER_ATTRIBUTES).withColumns(passed).where(
+        reduce(or_, [F.col(c) for c in passed]))
 
 
 def refresh(star: Star, pages: Mapping[str, Slicers], datasets: Mapping[tuple[str, str], Callable[[PageStar], DataFrame]],
@@ -74,13 +83,13 @@ def refresh(star: Star, pages: Mapping[str, Slicers], datasets: Mapping[tuple[st
     ``datasets`` maps (page, dataset) to a report on that page's star."""
     spark, stored = star.demand.sparkSession, f"{path}/page_facts"
     tagged = page_facts(star, pages)
-    tagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("page").parquet(stored)
+    tagged.write.mode("overwrite").parquet(stored)
     rows = spark.read.schema(tagged.schema).parquet(stored)
 
     def written(item) -> DataFrame:
         (page, name), report = item
         data = report(PageStar(star.demand, star.dim_sku, star.dim_retailer, pages[page],
-                               rows.where(F.col("page") == page)))
+                               rows.where(F.col(_on(page)))))
         data.write.mode("overwrite").parquet(f"{path}/{page}/{name}")
         data = spark.read.schema(data.schema).parquet(f"{path}/{page}/{name}")
         revenue = [F.sum(c) for c in data.columns if c.endswith("revenue")]
