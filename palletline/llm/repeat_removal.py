@@ -196,14 +196,14 @@ def maximal_repeats(forms: list[tuple[int, int, int, bytes]], size: int) -> Iter
     # Open intervals: common prefix, earliest member, the byte before all members
     # (None once they differ), and members that are not the earliest.
     stack: list[list] = []
+    found = []
     previous = b""
     for suffix, k, offset in [*suffixes, (b"", None, 0)]:
         common = _common(previous, suffix)
         while stack and stack[-1][0] > common:
             length, earliest, left, later = node = stack.pop()
             if left is None and length >= size:
-                for _, _, other, begin in later:
-                    yield other, begin, length, earliest[2], earliest[3]
+                found += [(other, begin, length, earliest[2], earliest[3]) for _, _, other, begin in later]
             if stack and stack[-1][0] >= common:
                 parent = stack[-1]
                 parent[3].append(max(parent[1], earliest))
@@ -215,6 +215,12 @@ def maximal_repeats(forms: list[tuple[int, int, int, bytes]], size: int) -> Iter
             doc, start, _, text = forms[k]
             stack.append([len(suffix), (doc, start + offset, k, offset), text[offset - 1] if offset else None, []])
         previous = suffix
+    reached: dict[int, int] = {}  # by stretch, the end of the occurrences given so far
+    for repeat in sorted(found, key=lambda repeat: (repeat[1], -repeat[2])):
+        k, begin, length = repeat[:3]
+        if begin + length > reached.get(k, 0):
+            reached[k] = begin + length
+            yield repeat
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
